@@ -21,6 +21,7 @@ from ..operators.dedup import smallest_row_per_key
 from ..operators.ids import consecutive_ids
 from ..operators.joins import bounded_broadcast
 from ..schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ROW, FACT_SALES, cast_to
+from .sqlref import DIM_CUSTOMER_CTE, DIM_PRODUCT_CTE, LINES_CTE, with_ctes
 
 # Fact order used for the surrogate key.
 FACT_ID_ORDER = (
@@ -257,3 +258,41 @@ def read_star_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     from ..schemas import STAR
 
     return cast_to(spark.read.parquet(f"{base}/{name}"), STAR[name])
+
+
+# Reference SQL (DuckDB) for the star tables -------------------------------------------
+
+_DAYS = "days AS (SELECT DISTINCT CAST(order_purchase_timestamp AS DATE) AS d FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL)"
+
+DIM_DATE_SQL = with_ctes(_DAYS) + """
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INT) AS date_key, d AS full_date,
+       CAST(year(d) AS INT) AS year, 'Q' || quarter(d) AS quarter, CAST(month(d) AS INT) AS month,
+       strftime(d, '%B') AS month_name, CAST(day(d) AS INT) AS day,
+       CAST(strftime(d, '%W') AS INT) AS week_no, strftime(d, '%Y%m') AS yyyymm, true AS mtd_flag,
+       strftime(d, '%A') AS day_of_week, isodow(d) >= 6 AS is_weekend
+FROM days"""
+
+WEEK_NUMBER_SQL = with_ctes(_DAYS) + """
+SELECT d AS full_date, CAST(strftime(d, '%W') AS INT) AS week_monday,
+       CAST(strftime(d, '%W') AS INT)
+         + CASE WHEN isodow(date_trunc('year', d)) BETWEEN 2 AND 4 THEN 1 ELSE 0 END AS week_first4,
+       CAST(weekofyear(d) AS INT) AS week_iso
+FROM days"""
+
+DIM_CUSTOMER_SQL = with_ctes(DIM_CUSTOMER_CTE) + "SELECT * FROM dim_customer"
+
+DIM_PRODUCT_SQL = with_ctes(DIM_PRODUCT_CTE) + "SELECT * FROM dim_product"
+
+_FACT_COLS = """CAST(year(day) * 10000 + month(day) * 100 + day(day) AS INT) AS date_key,
+       CAST(strftime(CAST(order_delivered_customer_date AS DATE), '%Y%m%d') AS INT) AS delivered_date_key,
+       order_id, order_status, product_id AS product_key, 1 AS quantity, price AS unit_price,
+       revenue, customer_id AS customer_key"""
+
+# fact_sales leaves open which row gets which id, so it is compared without fact_id.
+FACT_ROWS_SQL = with_ctes(LINES_CTE) + f"SELECT {_FACT_COLS} FROM lines"
+
+SURROGATE_KEY_SQL = with_ctes(LINES_CTE, f"f AS (SELECT {_FACT_COLS} FROM lines)") + """
+SELECT row_number() OVER (ORDER BY date_key NULLS FIRST, order_id NULLS FIRST, product_key NULLS FIRST,
+         order_status NULLS FIRST, unit_price NULLS FIRST, revenue NULLS FIRST,
+         delivered_date_key NULLS FIRST, customer_key NULLS FIRST) AS fact_id, *
+FROM f"""
