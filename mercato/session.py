@@ -15,15 +15,15 @@ from pyspark.sql import SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
-    Also registers it as the SparkContext checkpoint folder when none is set, so
-    ``DataFrame.checkpoint()`` writes there.
+    Falls back to the SparkContext's checkpoint folder, and registers the setting as
+    that folder when none is set, so ``DataFrame.checkpoint()`` writes there too.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
     return folder.rstrip("/")
