@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.joins import hot_keys
 from ..plans import analytics, customers, delivery, star
 from ..sources.parquet import read_table
 
@@ -26,16 +27,23 @@ def _products(spark, folder) -> DataFrame:
     return star.dim_product(_t(spark, folder, "products"), _t(spark, folder, "category_names"))
 
 
+def _hot_products(spark, folder) -> DataFrame:
+    """Products on at least 1% of order lines (at most 100 values), found on one column of the items."""
+    return hot_keys(_t(spark, folder, "order_items"), "product_id", 0.01)
+
+
 def rollup_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rollup_hierarchy(_lines(spark, folder))
 
 
 def category_state_cube(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.category_state_cube(_lines(spark, folder), _customers(spark, folder), _products(spark, folder))
+    return analytics.category_state_cube(
+        _lines(spark, folder), _customers(spark, folder), _products(spark, folder), _hot_products(spark, folder)
+    )
 
 
 def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.monthly_category_revenue(_lines(spark, folder), _products(spark, folder))
+    return analytics.monthly_category_revenue(_lines(spark, folder), _products(spark, folder), _hot_products(spark, folder))
 
 
 def daily_revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +99,7 @@ def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def freight_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return delivery.freight_share_by_category(_lines(spark, folder), _products(spark, folder))
+    return delivery.freight_share_by_category(_lines(spark, folder), _products(spark, folder), _hot_products(spark, folder))
 
 
 def delivery_days_by_state(spark: SparkSession, folder: str) -> DataFrame:

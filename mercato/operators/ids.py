@@ -8,6 +8,9 @@ bucket's start is a running sum over the small table of bucket sizes, and rows a
 numbered inside their bucket.  Buckets spread even a single busy day over thousands of
 tasks, and the result equals a global numbering: rows tied on every sort column are
 interchangeable, so the output multiset does not depend on partitioning or retries.
+
+The input is referenced twice (bucket sizes and numbering); both references share
+the same shuffle of their input, which Spark computes once and reuses.
 """
 
 from __future__ import annotations
@@ -18,10 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .joins import bounded_broadcast
-
-MAX_OFFSET_ROWS = 2_000_000
-
 
 def consecutive_ids(
     df: DataFrame,
@@ -62,7 +61,8 @@ def consecutive_ids(
     offsets = bucket_start.join(lead_start, bucket_start["_b0"].eqNullSafe(lead_start["_b0"])).select(
         bucket_start["_b0"], "_b1", (F.col("_ls") + F.col("_bs")).alias("_off")
     )
-    offsets = bounded_broadcast(offsets, MAX_OFFSET_ROWS)
+    # No eager size check here: the offsets come from an aggregate, so adaptive
+    # execution sees their real size at run time and broadcasts them when small.
 
     joined = keyed.join(
         offsets,

@@ -48,20 +48,31 @@ def hot_key_join(
     on: str,
     how: str = "inner",
     hot: DataFrame | None = None,
+    buckets: int = 32,
 ) -> DataFrame:
-    """Join ``big`` to ``lookup`` on ``on``, broadcasting the lookup rows of hot keys.
-
-    ``hot`` is a one-column DataFrame of hot key values (see :func:`hot_keys`); its
-    size must be bounded.  ``how`` is 'inner' or 'left'.
+    """Join ``big`` to ``lookup`` on ``on``, spreading each hot key over ``buckets`` tasks.
+
+    ``hot`` is a one-column DataFrame of hot key values with a bounded size (see
+    :func:`hot_keys`); it is broadcast to tag rows.  Rows of ``big`` with a hot key get
+    a salt from a hash of the whole row (so a retried task salts identically); the
+    lookup rows of hot keys are repeated once per salt value, every other key keeps
+    salt 0.  The join then runs on (key, salt): one pass, and the lookup grows by only
+    ``hot keys x buckets`` rows.  ``how`` is 'inner' or 'left'.
     """
     if hot is None:
         return big.join(lookup, on, how)
-    flagged_hot = F.broadcast(hot.select(on).distinct().withColumn("_hot", F.lit(True)))
-    tagged = big.join(flagged_hot, on, "left")
-    cold_part = tagged.where(F.col("_hot").isNull()).drop("_hot").join(lookup, on, how)
-    hot_lookup = F.broadcast(lookup.join(flagged_hot.drop("_hot"), on, "left_semi"))
-    hot_part = tagged.where(F.col("_hot")).drop("_hot").join(hot_lookup, on, how)
-    return cold_part.unionByName(hot_part)
+    flags = F.broadcast(hot.select(on).distinct().withColumn("_hot", F.lit(True)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
+    salted_big = (
+        big.join(flags, on, "left")
+        .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0).cast("long")))
+        .drop("_hot")
+    )
+    spread = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
+        F.array(F.lit(0).cast("long"))
+    )
+    salted_lookup = lookup.join(flags, on, "left").withColumn("_salt", F.explode(spread)).drop("_hot")
+    return salted_big.join(salted_lookup, [on, "_salt"], how).drop("_salt")
 
 
 def semi_or_anti(df: DataFrame, other: DataFrame, keys: Sequence[str], keep_matches: bool) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
 from ..functions.numeric import growth_percent, percent
+from ..operators.joins import hot_key_join
 from ..operators.quantiles import exact_quantiles
 from .sqlref import DIM_CUSTOMER_CTE, DIM_PRODUCT_CTE, LINES_CTE, rounded, with_ctes
 
@@ -59,9 +60,17 @@ SELECT CASE grouping(year(day), quarter(day), month(day), day)
 FROM lines GROUP BY ROLLUP (year(day), quarter(day), month(day), day)"""
 
 
-def category_state_cube(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def _with_category(lines: DataFrame, products: DataFrame, hot_products: DataFrame | None, col: str = "category_name"):
+    """Lines joined to their product's category; a bestselling product is spread over many tasks."""
+    names = products.select(F.col("product_key").alias("product_id"), col)
+    return hot_key_join(lines, names, "product_id", "inner", hot_products)
+
+
+def category_state_cube(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, hot_products: DataFrame | None = None
+) -> DataFrame:
     """Revenue, lines and distinct orders by category and buyer state with all subtotals."""
-    joined = lines.join(products.select(F.col("product_key").alias("product_id"), "category_name"), "product_id").join(
+    joined = _with_category(lines, products, hot_products).join(
         customers.select(F.col("customer_key").alias("customer_id"), "customer_state"), "customer_id"
     )
     per_order = joined.groupBy("category_name", "customer_state", "order_id").agg(
@@ -94,9 +103,9 @@ JOIN dim_customer c ON l.customer_id = c.customer_key
 GROUP BY CUBE (p.category_name, c.customer_state)"""
 
 
-def monthly_category_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
+def monthly_category_revenue(lines: DataFrame, products: DataFrame, hot_products: DataFrame | None = None) -> DataFrame:
     """Revenue, units and orders per month and category, with the category's share of the month."""
-    joined = lines.join(products.select(F.col("product_key").alias("product_id"), "category_name"), "product_id")
+    joined = _with_category(lines, products, hot_products)
     per = joined.groupBy(cal.yyyymm("day").alias("yyyymm"), "category_name").agg(
         _money_sum("revenue").alias("revenue"),
         F.count(F.lit(1)).alias("units"),

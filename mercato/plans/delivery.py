@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
 from ..functions.numeric import percent
+from ..operators.joins import hot_key_join
 from .sqlref import DIM_CUSTOMER_CTE, DIM_PRODUCT_CTE, LINES_CTE, rounded, with_ctes
 
 
@@ -110,11 +111,10 @@ SELECT s.seller_id, m.seller_state, s.lines, s.late_lines,
 FROM s LEFT JOIN merchants m ON s.seller_id = m.seller_id"""
 
 
-def freight_share_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+def freight_share_by_category(lines: DataFrame, products: DataFrame, hot_products: DataFrame | None = None) -> DataFrame:
     """Freight as a percentage of price per English category (untranslated ones as null)."""
-    rows = lines.where(F.col("freight_value").isNotNull()).join(
-        products.select(F.col("product_key").alias("product_id"), "category_name_english"), "product_id"
-    )
+    names = products.select(F.col("product_key").alias("product_id"), "category_name_english")
+    rows = hot_key_join(lines.where(F.col("freight_value").isNotNull()), names, "product_id", "inner", hot_products)
     per = rows.groupBy("category_name_english").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("price").cast("decimal(20,2)").alias("total_price"),

@@ -100,7 +100,7 @@ def stalled_lines(
     """
     as_of = _d(as_of)
     newest = as_of - dt.timedelta(days=min_days + 1)
-    rows = fact.where(F.col("order_status").isin(*statuses) & (F.col("date_key") <= cal.date_key(F.lit(newest))))
+    rows = between_days(fact, None, newest).where(F.col("order_status").isin(*statuses))
     order_date = cal.date_from_key("date_key")
     return rows.withColumns(
         {"order_date": order_date, "days_pending": F.datediff(F.lit(as_of), order_date).cast("int")}

@@ -37,11 +37,28 @@ def with_calendar(fact: DataFrame) -> DataFrame:
     )
 
 
-def between_days(fact: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Fact rows whose day lies in ``[first, last]``, as a filter Parquet can push down."""
-    return fact.where(
-        (F.col("date_key") >= cal.date_key(F.lit(first))) & (F.col("date_key") <= cal.date_key(F.lit(last)))
-    )
+def _key(d: dt.date) -> int:
+    return d.year * 10000 + d.month * 100 + d.day
+
+
+def between_days(fact: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """Fact rows whose day lies in ``[first, last]`` (either end may be open).
+
+    The filter is on ``date_key``, which Parquet pushes down to row-group statistics;
+    a stored fact's month partition column gets the matching predicate, which prunes
+    whole month folders.
+    """
+    cond = F.lit(True)
+    if first is not None:
+        cond = cond & (F.col("date_key") >= F.lit(_key(first)))
+    if last is not None:
+        cond = cond & (F.col("date_key") <= F.lit(_key(last)))
+    if "yyyymm" in fact.columns:
+        if first is not None:
+            cond = cond & (F.col("yyyymm") >= F.lit(_key(first) // 100))
+        if last is not None:
+            cond = cond & (F.col("yyyymm") <= F.lit(_key(last) // 100))
+    return fact.where(cond)
 
 
 def _sum(c: str):

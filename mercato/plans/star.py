@@ -242,9 +242,14 @@ class Warehouse:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Warehouse":
-        """The star stored by ``build_warehouse`` under ``path``."""
+        """The star stored by ``build_warehouse`` under ``path``.
+
+        Its fact keeps the month partition column, so reports' day filters prune folders.
+        """
         base = path.rstrip("/")
-        return cls({name: (lambda n=name: read_star_table(spark, base, n)) for name in STAR_TABLES})
+        return cls(
+            {name: (lambda n=name: read_star_table(spark, base, n, keep_partition=True)) for name in STAR_TABLES}
+        )
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self._get(name) for name in STAR_TABLES}
@@ -253,11 +258,22 @@ class Warehouse:
 STAR_TABLES = ("dim_date", "dim_customer", "dim_product", "fact_sales")
 
 
-def read_star_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One stored star table, with exactly its declared columns (partition columns dropped)."""
+FACT_PARTITION = "yyyymm"
+
+
+def read_star_table(spark: SparkSession, base: str, name: str, keep_partition: bool = False) -> DataFrame:
+    """One stored star table with its declared columns.
+
+    With ``keep_partition`` the stored fact keeps its month partition column
+    (``yyyymm``, an int) so day filters can also prune month folders.
+    """
     from ..schemas import STAR
 
-    return cast_to(spark.read.parquet(f"{base}/{name}"), STAR[name])
+    raw = spark.read.parquet(f"{base}/{name}")
+    typed = cast_to(raw, STAR[name])
+    if keep_partition and FACT_PARTITION in raw.columns:
+        return typed.withColumn(FACT_PARTITION, raw[FACT_PARTITION].cast("int"))
+    return typed
 
 
 # Reference SQL (DuckDB) for the star tables -------------------------------------------

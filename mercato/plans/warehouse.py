@@ -17,9 +17,7 @@ from pyspark.sql import types as T
 
 from ..operators.dedup import smallest_row_per_key
 from ..schemas import FACT_SALES, STAR, cast_to
-from .star import STAR_TABLES, Warehouse, read_star_table
-
-FACT_PARTITION = "yyyymm"
+from .star import FACT_PARTITION, STAR_TABLES, Warehouse, read_star_table
 
 
 def table_replace(
