@@ -35,7 +35,6 @@ def rebuild_star(tables: Mapping[str, DataFrame], path: str) -> Warehouse:
         tables["shoppers"],
         tables["products"],
         tables["category_names"],
-        with_fact_id=True,
     )
     warehouse.build_warehouse(wh, path).collect()
     return Warehouse.load(tables["shop_orders"].sparkSession, path)

@@ -56,8 +56,8 @@ def key_constraints(spark: SparkSession, folder: str) -> DataFrame:
 def table_replace(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the fact partitioned by purchase month, replacing any earlier version, and read it back."""
     target = target or scratch_path(spark, "fact_sales")
-    fact = star.fact_sales(read_table(spark, folder, "shop_orders"), read_table(spark, folder, "order_items"))
-    warehouse.store_fact(fact, target)
+    fact = star.fact_rows(read_table(spark, folder, "shop_orders"), read_table(spark, folder, "order_items"))
+    warehouse.store_fact(warehouse.numbered_fact(fact, scratch_path(spark, "fact_rows")), target)
     return warehouse.read_fact(spark, target)
 
 
@@ -70,7 +70,6 @@ def warehouse_build(spark: SparkSession, folder: str, target: str | None = None)
         read_table(spark, folder, "shoppers"),
         read_table(spark, folder, "products"),
         read_table(spark, folder, "category_names"),
-        with_fact_id=True,
     )
     return warehouse.build_warehouse(wh, target)
 

@@ -48,21 +48,13 @@ def consecutive_ids(
     keyed = df.select("*", *bucket_cols)
     sizes = keyed.groupBy("_b0", "_b1").agg(F.count(F.lit(1)).alias("_n"))
 
-    # Start of each leading value: running total over the leading values (a small table).
-    lead_sizes = sizes.groupBy("_b0").agg(F.sum("_n").alias("_ln"))
-    lead_window = Window.orderBy(F.col("_b0").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    lead_start = lead_sizes.select("_b0", (F.sum("_ln").over(lead_window) - F.col("_ln")).alias("_ls"))
-
-    # Start of each bucket inside its leading value.
-    in_lead = Window.partitionBy("_b0").orderBy(F.col("_b1").asc_nulls_first()).rowsBetween(
+    # Start of each bucket: a running total over the table of bucket sizes, whose rows
+    # are bounded by (distinct leading values) x (distinct prefixes), not by the data.
+    # Adaptive execution sees its real size at run time and broadcasts it when small.
+    running = Window.orderBy(F.col("_b0").asc_nulls_first(), F.col("_b1").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    bucket_start = sizes.select("_b0", "_b1", (F.sum("_n").over(in_lead) - F.col("_n")).alias("_bs"))
-    offsets = bucket_start.join(lead_start, bucket_start["_b0"].eqNullSafe(lead_start["_b0"])).select(
-        bucket_start["_b0"], "_b1", (F.col("_ls") + F.col("_bs")).alias("_off")
-    )
-    # No eager size check here: the offsets come from an aggregate, so adaptive
-    # execution sees their real size at run time and broadcasts them when small.
+    offsets = sizes.select("_b0", "_b1", (F.sum("_n").over(running) - F.col("_n")).alias("_off"))
 
     joined = keyed.join(
         offsets,

@@ -49,12 +49,14 @@ def hot_key_join(
     how: str = "inner",
     hot: DataFrame | None = None,
     buckets: int = 32,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``big`` to ``lookup`` on ``on``, spreading each hot key over ``buckets`` tasks.
 
     ``hot`` is a one-column DataFrame of hot key values with a bounded size (see
     :func:`hot_keys`); it is broadcast to tag rows.  Rows of ``big`` with a hot key get
-    a salt from a hash of the whole row (so a retried task salts identically); the
+    a salt from a hash of ``spread_by`` (columns the query reads anyway, so column
+    pruning is kept; a retried task salts identically); the
     lookup rows of hot keys are repeated once per salt value, every other key keeps
     salt 0.  The join then runs on (key, salt): one pass, and the lookup grows by only
     ``hot keys x buckets`` rows.  ``how`` is 'inner' or 'left'.
@@ -62,7 +64,9 @@ def hot_key_join(
     if hot is None:
         return big.join(lookup, on, how)
     flags = F.broadcast(hot.select(on).distinct().withColumn("_hot", F.lit(True)))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
+    if not spread_by:
+        raise ValueError("hot_key_join needs spread_by columns that vary within a hot key")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))
     salted_big = (
         big.join(flags, on, "left")
         .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0).cast("long")))

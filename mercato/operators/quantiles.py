@@ -33,54 +33,65 @@ def exact_quantiles(
     """One row per group: ``n``, ``max``, and one column per probability.
 
     Rows with a null value are ignored.  ``names`` defaults to ``q0``, ``q1``, ...
+    Two passes over the data: the sketch, then one bracket pass for all probabilities,
+    in which each row is credited to probability ``i`` either as "below the bracket"
+    (a null value that sorts first, so the running count starts from it) or with its
+    own value when it lies inside the bracket.
     """
     groups = list(groups)
-    names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    data = df.where(F.col(value).isNotNull()).select(*groups, value)
+    k = len(probs)
+    names = list(names) if names is not None else [f"q{i}" for i in range(k)]
+    data = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
     lows = [max(0.0, p - MARGIN) for p in probs]
     highs = [min(1.0, p + MARGIN) for p in probs]
     stats = data.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max(value).alias("_max"),
-        F.percentile_approx(value, lows + highs, ACCURACY).alias("_b"),
+        F.max("_v").alias("_max"),
+        F.percentile_approx("_v", lows + highs, ACCURACY).alias("_b"),
     )
-    k = len(probs)
     bounds = stats.select(
         *groups,
         "_n",
         "_max",
-        *[F.col("_b")[i].alias(f"_lo{i}") for i in range(k)],
-        *[F.col("_b")[k + i].alias(f"_hi{i}") for i in range(k)],
-        *[
-            # ceil(n * p) in integer arithmetic, p in units of 1e-6.
-            F.greatest(
-                F.lit(1).cast("long"),
-                F.expr(f"(_n * {round(p * 1_000_000)} + 999999) div 1000000"),
-            ).alias(f"_r{i}")
-            for i, p in enumerate(probs)
-        ],
+        F.array(*[F.col("_b")[i] for i in range(k)]).alias("_lo"),
+        F.array(*[F.col("_b")[k + i] for i in range(k)]).alias("_hi"),
+        # ceil(n * p) in integer arithmetic, p in units of 1e-6.
+        F.array(
+            *[
+                F.greatest(F.lit(1).cast("long"), F.expr(f"(_n * {round(p * 1_000_000)} + 999999) div 1000000"))
+                for p in probs
+            ]
+        ).alias("_r"),
     )
-    joined = data.join(bounds, groups)
-    out = bounds.select(*groups, "_n", "_max")
-    belows = joined.groupBy(*groups).agg(
-        *[F.sum(F.when(F.col(value) < F.col(f"_lo{i}"), 1).otherwise(0)).alias(f"_below{i}") for i in range(k)]
-    )
-    for i in range(k):
-        lo, hi, r = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_r{i}")
-        below = belows.select(*groups, F.col(f"_below{i}").alias("_below"))
-        band = (
-            joined.where((F.col(value) >= lo) & (F.col(value) <= hi))
-            .groupBy(*groups, value)
-            .agg(F.count(F.lit(1)).alias("_c"), F.first(r).alias("_r"))
-        )
-        running = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        ranked = band.join(below, groups).withColumn("_cum", F.col("_below") + F.sum("_c").over(running))
-        pick = (
-            ranked.where((F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r")))
-            .select(*groups, F.col(value).alias(names[i]))
+    credit = F.explode(
+        F.filter(
+            F.transform(
+                F.sequence(F.lit(0), F.lit(k - 1)),
+                lambda i: F.struct(
+                    i.alias("i"),
+                    F.when(F.col("_v") >= F.col("_lo")[i], F.col("_v")).alias("v"),
+                    (F.col("_v") < F.col("_lo")[i]).alias("below"),
+                    (F.col("_v") <= F.col("_hi")[i]).alias("inside"),
+                ),
+            ),
+            lambda c: c["below"] | c["inside"],
         )
-        out = out.join(pick, groups, "left")
-    return out.withColumnRenamed("_n", "n").withColumnRenamed("_max", "max")
+    ).alias("_c")
+    credited = data.join(bounds.select(*groups, "_lo", "_hi"), groups).select(*groups, credit)
+    counts = credited.groupBy(*groups, F.col("_c.i").alias("_i"), F.col("_c.v").alias("_bv")).agg(
+        F.count(F.lit(1)).alias("_cnt")
+    )
+    running = Window.partitionBy(*groups, "_i").orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    ranked = counts.withColumn("_cum", F.sum("_cnt").over(running)).join(bounds.select(*groups, "_r"), groups)
+    target = F.col("_r")[F.col("_i")]
+    picked = ranked.where(
+        F.col("_bv").isNotNull() & (F.col("_cum") >= target) & (F.col("_cum") - F.col("_cnt") < target)
+    )
+    wide = picked.groupBy(*groups).agg(*[F.max(F.when(F.col("_i") == i, F.col("_bv"))).alias(names[i]) for i in range(k)])
+    out = bounds.select(*groups, F.col("_n").alias("n"), F.col("_max").alias("max")).join(wide, groups, "left")
+    return out
 
 
 def nearest_rank(p: float, n: int) -> int:

@@ -63,7 +63,7 @@ FROM lines GROUP BY ROLLUP (year(day), quarter(day), month(day), day)"""
 def _with_category(lines: DataFrame, products: DataFrame, hot_products: DataFrame | None, col: str = "category_name"):
     """Lines joined to their product's category; a bestselling product is spread over many tasks."""
     names = products.select(F.col("product_key").alias("product_id"), col)
-    return hot_key_join(lines, names, "product_id", "inner", hot_products)
+    return hot_key_join(lines, names, "product_id", "inner", hot_products, spread_by=["order_id"])
 
 
 def category_state_cube(

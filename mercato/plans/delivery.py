@@ -114,7 +114,9 @@ FROM s LEFT JOIN merchants m ON s.seller_id = m.seller_id"""
 def freight_share_by_category(lines: DataFrame, products: DataFrame, hot_products: DataFrame | None = None) -> DataFrame:
     """Freight as a percentage of price per English category (untranslated ones as null)."""
     names = products.select(F.col("product_key").alias("product_id"), "category_name_english")
-    rows = hot_key_join(lines.where(F.col("freight_value").isNotNull()), names, "product_id", "inner", hot_products)
+    rows = hot_key_join(
+        lines.where(F.col("freight_value").isNotNull()), names, "product_id", "inner", hot_products, spread_by=["order_id"]
+    )
     per = rows.groupBy("category_name_english").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("price").cast("decimal(20,2)").alias("total_price"),

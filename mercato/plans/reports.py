@@ -120,21 +120,37 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
 def yoy_growth(fact: DataFrame) -> DataFrame:
     """Each month's revenue against the same calendar month a year earlier.
 
-    The months are aggregated first, so the self-join runs on one row per month.
+    One aggregate, no self-join: every line counts for its own month and, shifted by a
+    year, as "last year" for the same month of the next year.  Months are matched by
+    calendar, so a missing earlier month gives null, not the previous row.
     """
-    cur = monthly_revenue(fact).alias("cur")
-    prev = monthly_revenue(fact).select(
-        (F.col("year") + 1).alias("year"), "month", F.col("revenue").alias("revenue_last_year")
+    d = cal.date_from_key("date_key")
+    roles = F.explode(
+        F.array(
+            F.struct(F.year(d).cast("int").alias("year"), F.lit(True).alias("own")),
+            F.struct((F.year(d) + 1).cast("int").alias("year"), F.lit(False).alias("own")),
+        )
+    ).alias("r")
+    rows = fact.select(F.month(d).cast("int").alias("month"), "revenue", roles)
+    months = rows.groupBy(F.col("r.year").alias("year"), "month").agg(
+        F.count(F.when(F.col("r.own"), 1)).alias("_lines"),
+        _sum(F.when(F.col("r.own"), F.col("revenue"))).alias("revenue_this_year"),
+        F.count(F.when(~F.col("r.own"), 1)).alias("_before"),
+        _sum(F.when(~F.col("r.own"), F.col("revenue"))).alias("_last"),
+    )
+    last = F.when(F.col("_before") > 0, F.col("_last"))
+    return (
+        months.where(F.col("_lines") > 0)
+        .select(
+            "year",
+            "month",
+            F.concat(F.lit("Q"), F.ceil(F.col("month") / 3).cast("string")).alias("quarter"),
+            "revenue_this_year",
+            last.alias("revenue_last_year"),
+            percent_text(growth_percent("revenue_this_year", last)).alias("yoy_growth_percent"),
+        )
+        .orderBy("year", "month")
     )
-    joined = cur.join(prev, ["year", "month"], "left")
-    return joined.select(
-        "year",
-        "month",
-        "quarter",
-        F.col("revenue").alias("revenue_this_year"),
-        "revenue_last_year",
-        percent_text(growth_percent("revenue", "revenue_last_year")).alias("yoy_growth_percent"),
-    ).orderBy("year", "month")
 
 
 YOY_GROWTH_SQL = with_ctes(

@@ -270,10 +270,10 @@ def read_star_table(spark: SparkSession, base: str, name: str, keep_partition: b
     from ..schemas import STAR
 
     raw = spark.read.parquet(f"{base}/{name}")
-    typed = cast_to(raw, STAR[name])
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STAR[name].fields]
     if keep_partition and FACT_PARTITION in raw.columns:
-        return typed.withColumn(FACT_PARTITION, raw[FACT_PARTITION].cast("int"))
-    return typed
+        cols.append(F.col(FACT_PARTITION).cast("int").alias(FACT_PARTITION))
+    return raw.select(*cols)
 
 
 # Reference SQL (DuckDB) for the star tables -------------------------------------------

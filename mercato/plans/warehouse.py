@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..operators.dedup import smallest_row_per_key
 from ..schemas import FACT_SALES, STAR, cast_to
-from .star import FACT_PARTITION, STAR_TABLES, Warehouse, read_star_table
+from .star import FACT_PARTITION, STAR_TABLES, Warehouse, read_star_table, surrogate_key
 
 
 def table_replace(
@@ -62,6 +62,19 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return cast_to(spark.read.parquet(path), FACT_SALES)
 
 
+def numbered_fact(fact: DataFrame, staging: str) -> DataFrame:
+    """The fact with ``fact_id``, numbered from a staged Parquet copy.
+
+    Numbering reads its input twice (bucket sizes, then the rows).  Staging the joined
+    fact once means the orders-to-lines join runs once, and the size pass reads just
+    two columns of the staged copy.
+    """
+    if "fact_id" in fact.columns:
+        return fact
+    fact.write.mode("overwrite").parquet(staging)
+    return surrogate_key(fact.sparkSession.read.parquet(staging))
+
+
 def build_warehouse(wh: Warehouse, path: str) -> DataFrame:
     """Full refresh: write the three dimensions, then the fact, under ``path``.
 
@@ -71,7 +84,7 @@ def build_warehouse(wh: Warehouse, path: str) -> DataFrame:
     spark = wh.fact_sales.sparkSession
     for name in ("dim_date", "dim_customer", "dim_product"):
         table_replace(wh.tables()[name], f"{base}/{name}", STAR[name])
-    store_fact(wh.fact_sales, f"{base}/fact_sales")
+    store_fact(numbered_fact(wh.fact_sales, f"{base}/_staging/fact_rows"), f"{base}/fact_sales")
     counts = [
         read_star_table(spark, base, name).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         for name in STAR_TABLES
