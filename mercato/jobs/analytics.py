@@ -117,3 +117,11 @@ def category_translation_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_dispatch_delays(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.seller_dispatch_delays(_lines(spark, folder), _t(spark, folder, "merchants"))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.cohort_retention(_lines(spark, folder), _customers(spark, folder))
+
+
+def seller_buyer_state_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.seller_buyer_state_flows(_lines(spark, folder), _customers(spark, folder), _t(spark, folder, "merchants"))

@@ -24,6 +24,8 @@ CASES = [
     ("late_delivery_rate", jobs.late_delivery_rate, delivery.LATE_DELIVERY_RATE_SQL),
     ("category_translation_gaps", jobs.category_translation_gaps, delivery.CATEGORY_TRANSLATION_GAPS_SQL),
     ("seller_dispatch_delays", jobs.seller_dispatch_delays, delivery.SELLER_DISPATCH_DELAYS_SQL),
+    ("cohort_retention", jobs.cohort_retention, customers.COHORT_RETENTION_SQL),
+    ("seller_buyer_state_flows", jobs.seller_buyer_state_flows, customers.SELLER_BUYER_STATE_FLOWS_SQL),
 ]
 
 
