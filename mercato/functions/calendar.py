@@ -10,6 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WEEK_MODES = ("monday", "first4", "iso")
+# Other names for the same rules: 'sqlite' counts like %W, 'mysql' like WEEK(d, 1),
+# 'tsql' like DATEPART(ISO_WEEK, d).
+_MODE_ALIASES = {"sqlite": "monday", "mysql": "first4", "tsql": "iso"}
 
 
 def _c(col) -> Column:
@@ -63,6 +66,7 @@ def week_number(d, mode: str = "monday") -> Column:
     neighbouring year.
     """
     d = _c(d)
+    mode = _MODE_ALIASES.get(mode, mode)
     monday = F.floor((F.dayofyear(d) + 6 - F.weekday(d)) / 7).cast("int")
     if mode == "monday":
         return monday

@@ -9,8 +9,8 @@ numbered inside their bucket.  Buckets spread even a single busy day over thousa
 tasks, and the result equals a global numbering: rows tied on every sort column are
 interchangeable, so the output multiset does not depend on partitioning or retries.
 
-The input is referenced twice (bucket sizes and numbering); both references share
-the same shuffle of their input, which Spark computes once and reuses.
+The input is read twice (bucket sizes, then numbering), so give it a stored input:
+the size pass then reads just two columns.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .joins import fits
+
 
 def consecutive_ids(
     df: DataFrame,
@@ -28,11 +30,15 @@ def consecutive_ids(
     id_col: str = "id",
     start: int = 1,
     prefix_len: int = 3,
+    range_partitions: int | None = None,
+    max_offset_rows: int = 5_000_000,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
 
     Ordering is ascending with nulls first, text by code points.  The id column comes
-    first in the output.
+    first in the output.  With ``range_partitions`` the rows are range-partitioned by
+    bucket, which serves the numbering window and leaves the output clustered in sort
+    order (ready to be written without another shuffle).
     """
     order_by = list(order_by)
     if not order_by:
@@ -50,16 +56,22 @@ def consecutive_ids(
 
     # Start of each bucket: a running total over the table of bucket sizes, whose rows
     # are bounded by (distinct leading values) x (distinct prefixes), not by the data.
-    # Adaptive execution sees its real size at run time and broadcasts it when small.
     running = Window.orderBy(F.col("_b0").asc_nulls_first(), F.col("_b1").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    offsets = sizes.select("_b0", "_b1", (F.sum("_n").over(running) - F.col("_n")).alias("_off"))
+    offsets = sizes.select(
+        F.col("_b0").alias("_o0"), F.col("_b1").alias("_o1"), (F.sum("_n").over(running) - F.col("_n")).alias("_off")
+    )
+    # One row per bucket; broadcast after a bounded check, so the rows are not shuffled
+    # for the join and the numbering window reuses their partitioning.
+    if fits(offsets, max_offset_rows):
+        offsets = F.broadcast(offsets)
+    if range_partitions:
+        keyed = keyed.repartitionByRange(range_partitions, F.col("_b0").asc_nulls_first(), F.col("_b1").asc_nulls_first())
 
     joined = keyed.join(
-        offsets,
-        keyed["_b0"].eqNullSafe(offsets["_b0"]) & keyed["_b1"].eqNullSafe(offsets["_b1"]),
-    ).drop(offsets["_b0"]).drop(offsets["_b1"])
+        offsets, keyed["_b0"].eqNullSafe(offsets["_o0"]) & keyed["_b1"].eqNullSafe(offsets["_o1"])
+    ).drop("_o0", "_o1")
     within = Window.partitionBy("_b0", "_b1").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     numbered = joined.withColumn(
         id_col, (F.col("_off") + F.row_number().over(within) + F.lit(start - 1)).cast("long")

@@ -45,15 +45,18 @@ def table_replace(
     writer.parquet(path)
 
 
-def store_fact(fact: DataFrame, path: str) -> None:
-    """Replace the stored fact, partitioned by purchase month (``yyyymm`` of ``date_key``)."""
+def store_fact(fact: DataFrame, path: str, clustered: bool = False) -> None:
+    """Replace the stored fact, partitioned by purchase month (``yyyymm`` of ``date_key``).
+
+    Rows are range-partitioned by day first unless ``clustered`` says they already are.
+    """
     table_replace(
         fact,
         path,
         FACT_SALES,
         partition_by=FACT_PARTITION,
         partition_value=(F.col("date_key") / 100).cast("int"),
-        cluster_by=("date_key",),
+        cluster_by=() if clustered else ("date_key",),
     )
 
 
@@ -67,12 +70,15 @@ def numbered_fact(fact: DataFrame, staging: str) -> DataFrame:
 
     Numbering reads its input twice (bucket sizes, then the rows).  Staging the joined
     fact once means the orders-to-lines join runs once, and the size pass reads just
-    two columns of the staged copy.
+    two columns of the staged copy.  The numbered rows come out range-partitioned by
+    day, so storing them needs no further shuffle.
     """
     if "fact_id" in fact.columns:
         return fact
+    spark = fact.sparkSession
     fact.write.mode("overwrite").parquet(staging)
-    return surrogate_key(fact.sparkSession.read.parquet(staging))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return surrogate_key(spark.read.parquet(staging), range_partitions=n)
 
 
 def build_warehouse(wh: Warehouse, path: str) -> DataFrame:
@@ -84,7 +90,8 @@ def build_warehouse(wh: Warehouse, path: str) -> DataFrame:
     spark = wh.fact_sales.sparkSession
     for name in ("dim_date", "dim_customer", "dim_product"):
         table_replace(wh.tables()[name], f"{base}/{name}", STAR[name])
-    store_fact(numbered_fact(wh.fact_sales, f"{base}/_staging/fact_rows"), f"{base}/fact_sales")
+    fact = wh.fact_sales
+    store_fact(numbered_fact(fact, f"{base}/_staging/fact_rows"), f"{base}/fact_sales", clustered="fact_id" not in fact.columns)
     counts = [
         read_star_table(spark, base, name).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         for name in STAR_TABLES

@@ -101,3 +101,13 @@ def batch_summary(spark: SparkSession, results: list[StatementResult]) -> DataFr
     return spark.createDataFrame(
         counted, "position int, statement string, status string, message string, row_count long"
     )
+
+
+def sql_script(spark: SparkSession, script: str) -> DataFrame:
+    """Run a whole script as one Spark SQL compound statement (``BEGIN ... END``).
+
+    Statements run in order and the first error stops the script; the result is the
+    last statement's.  Use :func:`sql_batch` to carry on after a failing statement.
+    """
+    body = ";\n".join(split_statements(script))
+    return spark.sql(f"BEGIN\n{body};\nEND")

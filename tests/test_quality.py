@@ -92,3 +92,16 @@ def test_sql_batch_continues_after_a_failure(spark):
 def test_sql_query_binds_parameters(spark):
     rows = jobs.sql_query(spark, data_dir("odd")).collect()
     assert rows and all(r.orders <= r.order_rows for r in rows)
+
+
+def test_sql_script_runs_as_one_compound_statement(spark):
+    from mercato import sql as sqlmod
+
+    sqlmod.register_tables({"shop_orders": spark.read.parquet(f"{data_dir('odd')}/shop_orders.parquet")})
+    script = """
+    -- a view, then a report on it; the statement separator inside the text stays intact
+    CREATE OR REPLACE TEMP VIEW s AS SELECT order_status, 'a;b' AS tag FROM shop_orders;
+    SELECT order_status, count(*) AS n, max(tag) AS tag FROM s GROUP BY order_status;
+    """
+    rows = sqlmod.sql_script(spark, script).collect()
+    assert rows and all(r.tag == "a;b" for r in rows)

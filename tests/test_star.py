@@ -74,3 +74,11 @@ def test_calendar_attributes_of_example_day(spark):
     assert row.date_key == 20170801 and row.quarter == "Q3" and row.month_name == "August"
     assert row.week_no == 31 and row.day_of_week == "Tuesday" and row.is_weekend is False
     assert row.yyyymm == "201708" and row.mtd_flag is True
+
+
+def test_week_mode_aliases(spark):
+    d = F.lit(dt.date(2019, 1, 1))
+    row = spark.range(1).select(
+        cal.week_number(d, "sqlite"), cal.week_number(d, "mysql"), cal.week_number(d, "tsql")
+    ).first()
+    assert tuple(row) == (0, 1, 1)
