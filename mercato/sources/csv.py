@@ -1,14 +1,16 @@
 """CSV exports: list a folder, load files as all-text or typed staging tables.
 
-Files are read by Spark's CSV source with a header row, doubled quotes as the escape
-and ``multiLine`` parsing, so quoted commas and newlines stay inside their field.  A
-multi-line file cannot be split, so each file is read by one task; pass
-``multiline=False`` for large files known to have no embedded newlines.  Records with
-more or fewer fields than the header are dropped (``DROPMALFORMED``); with full-record
-parsing the drop is the same however many columns a later query reads.
-
-Loading lands tables as lazy DataFrames; ``land_to`` writes them to Parquet first,
-which makes every later read columnar and cheap.
+Files are read by Spark's CSV source with a header row and doubled quotes as the
+escape, so quoted commas stay inside their field.  By default files are read line by
+line, which lets Spark split one large export over many tasks; pass
+``multiline=True`` for files with quoted line breaks (such a file is read by a single
+task).  Records with more or fewer fields than the header are dropped
+(``DROPMALFORMED``).
+
+Loaded tables are landed in Parquet before anything else reads them.  Landing parses
+every column of every record, so the dropped records are the same however many
+columns a later query reads (a line-mode CSV scan that parses only some columns can
+let a ragged record through), and every later read is columnar.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import scratch_path
+
 log = logging.getLogger(__name__)
 
 _SEPARATORS = re.compile(r"[ \-.]")
@@ -67,16 +71,22 @@ def _reader(spark: SparkSession, multiline: bool, mode: str = "DROPMALFORMED"):
     )
 
 
-def read_text_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """One CSV file as an all-text table: cleaned header names, empty fields as ''.
 
-    Records whose field count differs from the header's are dropped.
+    Records whose field count differs from the header's are dropped.  Land the result
+    (see :func:`ragged_row_drop`) before counting or projecting it.
     """
     df = header_sanitize(_reader(spark, multiline).csv(path))
     return df.na.fill("")
 
 
-ragged_row_drop = read_text_csv
+def ragged_row_drop(spark: SparkSession, path: str, land_to: str | None = None, multiline: bool = False) -> DataFrame:
+    """One CSV file without its ragged records, landed in Parquet (all text, '' for empty).
+
+    Row counts, single-column counts and full rows of the result all agree.
+    """
+    return _land(read_text_csv(spark, path, multiline), land_to or scratch_path(spark, "csv_landing"), "table")
 
 
 @dataclass
@@ -85,9 +95,7 @@ class LoadResult:
     report: DataFrame
 
 
-def _land(df: DataFrame, land_to: str | None, name: str) -> DataFrame:
-    if land_to is None:
-        return df
+def _land(df: DataFrame, land_to: str, name: str) -> DataFrame:
     path = f"{land_to.rstrip('/')}/{name}"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -98,13 +106,17 @@ def csv_dir_ingest(
     folder: str,
     register: bool = True,
     land_to: str | None = None,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> LoadResult:
     """Load every ``*.csv`` file of ``folder`` as an all-text table named after its stem.
 
     Zero-byte files are skipped; a file that fails is logged and the others still load.
-    The report has one row per loaded table: table_name, column_count, row_count.
+    Tables are landed under ``land_to`` (default: a fresh folder under the session's
+    checkpoint folder).  The report has one row per loaded table: table_name,
+    column_count, row_count.
     """
+    land_to = land_to or scratch_path(spark, "csv_landing")
+    # The listing is file metadata: one row per file.
     files = sorted((r.table_name, r.path, r.length) for r in csv_files(spark, folder).collect())
     tables: dict[str, DataFrame] = {}
     for name, path, length in files:
@@ -113,7 +125,6 @@ def csv_dir_ingest(
             continue
         try:
             df = _land(read_text_csv(spark, path, multiline), land_to, name)
-            df.schema  # resolve now, so a bad header fails here
         except Exception as exc:
             log.warning("could not load %s: %s", path, str(exc).splitlines()[0])
             continue
@@ -157,7 +168,7 @@ def typed_column(name: str, dtype: T.DataType, present: bool):
     return c.try_cast(dtype).alias(name)
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
     """One CSV file bound to ``schema`` by header name (not position), with safe casts."""
     raw = header_sanitize(_reader(spark, multiline).csv(path))
     present = set(raw.columns)
@@ -178,7 +189,7 @@ def csv_typed_ingest(
     loaded: dict[str, DataFrame] | None = None,
     register: bool = True,
     land_to: str | None = None,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> LoadResult:
     """Load the required tables with declared types.
 
@@ -188,6 +199,7 @@ def csv_typed_ingest(
     and row_count (null when missing).
     """
     loaded = {} if loaded is None else loaded
+    land_to = land_to or scratch_path(spark, "csv_landing")
     folders = [f.rstrip("/") for f in folders]
     status: dict[str, str] = {}
     for name, schema in schemas.items():
