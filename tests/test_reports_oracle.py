@@ -1,11 +1,13 @@
 """Star reports and the daily monitor against their reference SQL, on the sf0.01 tables
 and on the small table copy with nulls, repeated rows and repeated keys."""
 
+import datetime as dt
+
 import pytest
-from compare import duck, rows_of_spark, rows_of_sql, same_rows
+from compare import data_dir, duck, rows_of_spark, rows_of_sql, same_rows
 
 from mercato.jobs import reports as jobs
-from mercato.plans import monitor, reports
+from mercato.plans import monitor, reports, star
 
 CASES = [
     # name, job, reference SQL, whether row order is part of the result
@@ -35,11 +37,26 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference(spark, scale, name, job, sql, ordered):
-    from compare import data_dir
-
     folder = data_dir(scale)
     got = rows_of_spark(job(spark, folder))
     want = rows_of_sql(duck(folder), sql)
     assert got, f"{name} returned no rows on {scale}"
     problem = same_rows(got, want, ordered=ordered)
     assert problem is None, f"{name} on {scale}: {problem}"
+
+
+def test_quarterly_series_stops_without_lines(spark):
+    folder = data_dir("odd")
+    orders = spark.read.parquet(f"{folder}/shop_orders.parquet").where("order_purchase_timestamp IS NULL")
+    fact = star.fact_rows(orders, spark.read.parquet(f"{folder}/order_items.parquet"))
+    with pytest.raises(reports.NoSalesLines):
+        reports.quarterly_series(fact)
+
+
+def test_headline_kpis_of_an_empty_window(spark):
+    folder = data_dir("odd")
+    fact = star.fact_rows(
+        spark.read.parquet(f"{folder}/shop_orders.parquet"), spark.read.parquet(f"{folder}/order_items.parquet")
+    )
+    row = monitor.headline_kpis(fact, dt.date(2030, 1, 1)).collect()
+    assert len(row) == 1 and (float(row[0][0]), row[0][1], row[0][2]) == (0.0, 0, 0.0)
