@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.dedup import smallest_row_per_key
+from ..operators.joins import hot_key_join, hot_keys
 
 CUTOFF = dt.datetime(2018, 1, 1)
 
@@ -58,10 +59,17 @@ def order_features(
         F.col("weight_g").cast("double").alias("_w"),
         (F.col("length_cm") * F.col("height_cm") * F.col("width_cm")).cast("double").alias("_v"),
     )
-    lines = (
-        items.select("order_id", "product_id", "seller_id", "price", "freight_value")
-        .join(sizes, "product_id", "left")
-        .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    # A bestselling product and a marketplace's biggest seller each hold a large share
+    # of the lines: their lookups are salted over many tasks.
+    lines = items.select("order_id", "product_id", "seller_id", "price", "freight_value")
+    lines = hot_key_join(lines, sizes, "product_id", "left", hot_keys(items, "product_id"), spread_by=["order_id"])
+    lines = hot_key_join(
+        lines,
+        sellers.select("seller_id", "seller_state"),
+        "seller_id",
+        "left",
+        hot_keys(items, "seller_id"),
+        spread_by=["order_id"],
     )
     per_order = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
