@@ -77,12 +77,16 @@ def tagged_union(orders: DataFrame, items: DataFrame) -> DataFrame:
 class DailyLineLedger:
     """Keeps per-day aggregates of sales lines current while orders and lines stream in.
 
-    Each micro-batch is first landed under ``base/landing/<kind>/batch=<id>``.  The days
-    it touches are the purchase days of its new order rows and of the stored orders of
-    its new lines; only those days' lines are recomputed, from all landed rows, and
-    written with dynamic partition overwrite, one partition per day.  Late rows simply
-    touch an older day.  Replaying a batch rewrites the same landing folder and the
-    same day partitions, so results stay exact across restarts.
+    Each micro-batch lands its rows under ``base/landing/<kind>/batch=<id>`` and joins
+    only what is new: its order rows with all lines landed so far, and the orders
+    landed before it with its new lines.  The new sales lines are appended under
+    ``base/lines/batch=<id>``, range-partitioned and sorted by day, so each file covers
+    a narrow range of days.  The days they touch are then recomputed from the stored
+    lines of those days (the day filter skips row groups by their statistics), and the
+    recomputed rows are written as the batch's snapshot ``base/<view>/batch=<id>``.  The
+    current value of a day is its rows in the latest snapshot that touched it.  Late
+    rows simply touch an older day.  A replayed batch rewrites its own folders, so
+    results stay exact across restarts.
 
     ``views`` maps an output name to a function from the lines of the touched days to
     a DataFrame with a ``full_date`` column.
@@ -93,14 +97,22 @@ class DailyLineLedger:
         self.base = base.rstrip("/")
         self.views = views
 
-    def landed(self, kind: str, schema: T.StructType) -> DataFrame:
+    def _landed(self, kind: str, schema: T.StructType, before: int) -> DataFrame:
         path = f"{self.base}/landing/{kind}"
         if not _exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        rows = self.spark.read.parquet(path).where(F.col("batch") < before)
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def output(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.base}/{name}")
+        """The current rows of a view: each day from the latest snapshot that touched it."""
+        snapshots = self.spark.read.parquet(f"{self.base}/{name}")
+        latest = snapshots.groupBy("full_date").agg(F.max("batch").alias("batch"))
+        return snapshots.join(latest, ["full_date", "batch"]).drop("batch")
+
+    def lines(self) -> DataFrame:
+        """All sales lines assembled so far."""
+        return self.spark.read.parquet(f"{self.base}/lines").drop("batch")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -109,28 +121,21 @@ class DailyLineLedger:
             new_items = batch.where(F.col(_KIND) == "item").select(*ORDER_ITEMS.fieldNames())
             new_orders.write.mode("overwrite").parquet(f"{self.base}/landing/order/batch={batch_id}")
             new_items.write.mode("overwrite").parquet(f"{self.base}/landing/item/batch={batch_id}")
-            orders = self.landed("order", SHOP_ORDERS).where(F.col("order_purchase_timestamp").isNotNull())
-            items = self.landed("item", ORDER_ITEMS)
-            day = F.to_date("order_purchase_timestamp").alias("full_date")
-            touched = (
-                new_orders.where(F.col("order_purchase_timestamp").isNotNull())
-                .select(day)
-                .unionByName(orders.join(new_items.select("order_id").distinct(), "order_id", "left_semi").select(day))
-                .distinct()
+            old_orders = self._landed("order", SHOP_ORDERS, batch_id)
+            old_items = self._landed("item", ORDER_ITEMS, batch_id)
+            fresh = star.sales_lines(new_orders, old_items.unionByName(new_items)).unionByName(
+                star.sales_lines(old_orders, new_items)
             )
-            # A bounded list: calendar days, at most a few thousand.
-            days = [r.full_date for r in touched.collect()]
+            target = f"{self.base}/lines/batch={batch_id}"
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            fresh.repartitionByRange(n, "day").sortWithinPartitions("day").write.mode("overwrite").parquet(target)
+            # A bounded list: the calendar days this batch touched.
+            days = [r.day for r in self.spark.read.parquet(target).select("day").distinct().collect()]
             if not days:
                 return
-            lines = star.sales_lines(orders.where(F.to_date("order_purchase_timestamp").isin(days)), items)
+            touched = self.lines().where(F.col("day").isin(days))
             for name, view in self.views.items():
-                (
-                    view(lines)
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("full_date")
-                    .parquet(f"{self.base}/{name}")
-                )
+                view(touched).write.mode("overwrite").parquet(f"{self.base}/{name}/batch={batch_id}")
         finally:
             batch.unpersist()
 
