@@ -29,9 +29,10 @@ def consecutive_ids(
     order_by: Sequence[str],
     id_col: str = "id",
     start: int = 1,
-    prefix_len: int = 3,
+    prefix_len: int | None = None,
     range_partitions: int | None = None,
-    max_offset_rows: int = 5_000_000,
+    max_offset_rows: int = 1_000_000,
+    rows_per_bucket: int = 2_000_000,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
 
@@ -39,12 +40,22 @@ def consecutive_ids(
     first in the output.  With ``range_partitions`` the rows are range-partitioned by
     bucket, which serves the numbering window and leaves the output clustered in sort
     order (ready to be written without another shuffle).
+
+    ``prefix_len`` defaults to the shortest prefix that cuts the busiest leading value
+    into buckets of about ``rows_per_bucket`` rows (assuming 16 symbols per prefix
+    character, as for hexadecimal ids); finding it costs one aggregate over the
+    leading column.
     """
     order_by = list(order_by)
     if not order_by:
         raise ValueError("order_by needs at least one column")
     lead = order_by[0]
     second = order_by[1] if len(order_by) > 1 else None
+    if prefix_len is None:
+        busiest = df.groupBy(lead).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+        prefix_len = 1
+        while 16**prefix_len * rows_per_bucket < busiest and prefix_len < 8:
+            prefix_len += 1
     bucket_cols = [F.col(lead).alias("_b0")]
     if second is not None and isinstance(df.schema[second].dataType, T.StringType):
         bucket_cols.append(F.substring(F.col(second), 1, prefix_len).alias("_b1"))

@@ -61,12 +61,14 @@ def test_consecutive_ids_equal_global_numbering(spark):
         for _ in range(800)
     ]
     df = spark.createDataFrame(rows, "d int, s string, x int")
-    got = consecutive_ids(df.repartition(7), ["d", "s", "x"], "id").collect()
-    assert sorted(r.id for r in got) == list(range(1, len(rows) + 1))
     key = lambda t: tuple((v is not None, v) for v in t)
     expected = sorted(rows, key=key)
-    by_id = sorted(got, key=lambda r: r.id)
-    assert [(r.d, r.s, r.x) for r in by_id] == expected
+    # Default buckets, then buckets small enough to split the busy day many ways.
+    for kwargs in ({}, {"rows_per_bucket": 5}, {"range_partitions": 5, "rows_per_bucket": 5}):
+        got = consecutive_ids(df.repartition(7), ["d", "s", "x"], "id", **kwargs).collect()
+        assert sorted(r.id for r in got) == list(range(1, len(rows) + 1))
+        by_id = sorted(got, key=lambda r: r.id)
+        assert [(r.d, r.s, r.x) for r in by_id] == expected
 
 
 def test_smallest_row_per_key_prefers_nulls_then_code_points(spark):
