@@ -332,8 +332,9 @@ def approx_top_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counting per product is a partial aggregate, so the heavy hitters are found from
     per-partition counts in one pass; the estimate is exact.
     """
-    total = lines.select(F.count(F.lit(1))).scalar()
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_c"))
+    # The total as a scalar subquery over the per-product counts, whose exchange Spark reuses.
+    total = counts.select(F.sum("_c")).scalar()
     return counts.where(F.col("_c") >= total * F.lit(min_share)).select(
         "product_id", F.col("_c").cast("double").alias("lines_estimate")
     )
