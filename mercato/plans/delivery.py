@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions import calendar as cal
 from ..functions.numeric import percent
 from ..operators.joins import hot_key_join
+from ..operators.quantiles import exact_quantiles
 from .sqlref import DIM_CUSTOMER_CTE, DIM_PRODUCT_CTE, LINES_CTE, rounded, with_ctes
 
 
@@ -156,3 +157,69 @@ CATEGORY_TRANSLATION_GAPS_SQL = with_ctes(
 SELECT p.category_name, count(DISTINCT p.product_key) AS products, coalesce(sum(s.n), 0) AS lines
 FROM dim_product p LEFT JOIN s ON p.product_key = s.product_id
 WHERE p.category_name_english IS NULL GROUP BY 1"""
+
+
+_STEPS = (
+    ("approve", "order_purchase_timestamp", "order_approved_at"),
+    ("carrier", "order_approved_at", "order_delivered_carrier_date"),
+    ("customer", "order_delivered_carrier_date", "order_delivered_customer_date"),
+)
+
+
+def order_status_funnel(orders: DataFrame) -> DataFrame:
+    """Per purchase month: orders, how many were approved, handed to the carrier and
+    delivered, and the exact median hours of each step (purchase to approval, approval
+    to carrier, carrier to buyer).
+
+    Distinct order rows count once.  Step durations are stacked into one
+    (month, step, hours) table, so one distributed quantile pass serves all steps.
+    """
+    rows = orders.where(F.col("order_purchase_timestamp").isNotNull()).distinct()
+    month = cal.yyyymm(F.to_date("order_purchase_timestamp")).alias("yyyymm")
+    counts = rows.groupBy(month).agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.countDistinct(F.when(F.col("order_approved_at").isNotNull(), F.col("order_id"))).alias("approved"),
+        F.countDistinct(F.when(F.col("order_delivered_carrier_date").isNotNull(), F.col("order_id"))).alias("shipped"),
+        F.countDistinct(F.when(F.col("order_delivered_customer_date").isNotNull(), F.col("order_id"))).alias("delivered"),
+    )
+
+    def hours(a: str, b: str):
+        return (F.unix_timestamp(F.col(b)) - F.unix_timestamp(F.col(a))).cast("double") / 3600.0
+
+    steps = rows.select(
+        month,
+        F.explode(F.array(*[F.struct(F.lit(n).alias("step"), hours(a, b).alias("hours")) for n, a, b in _STEPS])).alias("s"),
+    ).select("yyyymm", "s.step", "s.hours")
+    medians = exact_quantiles(steps, ["yyyymm", "step"], "hours", [0.5], ["median"])
+    wide = medians.groupBy("yyyymm").agg(
+        *[F.max(F.when(F.col("step") == n, F.col("median"))).alias(f"median_hours_to_{n}") for n, _, _ in _STEPS]
+    )
+    return counts.join(wide, "yyyymm", "left").orderBy("yyyymm")
+
+
+def _funnel_sql() -> str:
+    def hours(a, b):
+        return f"(epoch({b}) - epoch({a})) / 3600.0"
+
+    step_rows = "\nUNION ALL\n".join(
+        f"SELECT strftime(CAST(order_purchase_timestamp AS DATE), '%Y%m') AS yyyymm, '{n}' AS step, {hours(a, b)} AS hours FROM d"
+        for n, a, b in _STEPS
+    )
+    return f"""WITH d AS (SELECT DISTINCT * FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL),
+c AS (SELECT strftime(CAST(order_purchase_timestamp AS DATE), '%Y%m') AS yyyymm, count(DISTINCT order_id) AS orders,
+         count(DISTINCT order_id) FILTER (WHERE order_approved_at IS NOT NULL) AS approved,
+         count(DISTINCT order_id) FILTER (WHERE order_delivered_carrier_date IS NOT NULL) AS shipped,
+         count(DISTINCT order_id) FILTER (WHERE order_delivered_customer_date IS NOT NULL) AS delivered
+      FROM d GROUP BY 1),
+s AS (SELECT * FROM ({step_rows}) WHERE hours IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY yyyymm, step ORDER BY hours) AS rn,
+         count(*) OVER (PARTITION BY yyyymm, step) AS n FROM s),
+m AS (SELECT yyyymm, step, min(hours) FILTER (WHERE rn >= greatest(1, ceil(n * 0.5))) AS median FROM r GROUP BY 1, 2)
+SELECT c.*,
+  (SELECT median FROM m WHERE m.yyyymm = c.yyyymm AND step = 'approve') AS median_hours_to_approve,
+  (SELECT median FROM m WHERE m.yyyymm = c.yyyymm AND step = 'carrier') AS median_hours_to_carrier,
+  (SELECT median FROM m WHERE m.yyyymm = c.yyyymm AND step = 'customer') AS median_hours_to_customer
+FROM c ORDER BY 1"""
+
+
+ORDER_STATUS_FUNNEL_SQL = _funnel_sql()

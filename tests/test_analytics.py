@@ -26,6 +26,7 @@ CASES = [
     ("seller_dispatch_delays", jobs.seller_dispatch_delays, delivery.SELLER_DISPATCH_DELAYS_SQL),
     ("cohort_retention", jobs.cohort_retention, customers.COHORT_RETENTION_SQL),
     ("seller_buyer_state_flows", jobs.seller_buyer_state_flows, customers.SELLER_BUYER_STATE_FLOWS_SQL),
+    ("order_status_funnel", jobs.order_status_funnel, delivery.ORDER_STATUS_FUNNEL_SQL),
 ]
 
 
