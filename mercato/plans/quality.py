@@ -135,7 +135,12 @@ def key_constraints(dim_date: DataFrame, dim_customer: DataFrame, dim_product: D
                 + F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("_n"))), F.lit(0))
             ).alias("violations")
         )
-        return v.select(F.lit(name).alias("constraint_name"), F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.col("violations").cast("long"))
+        return v.select(
+            F.lit(name).alias("constraint_name"),
+            F.lit(table).alias("table_name"),
+            F.lit(col).alias("column_name"),
+            F.col("violations").cast("long"),
+        )
 
     def fk_total(name, col, dim, dim_col):
         rows = fact.select(col).where(F.col(col).isNotNull())
