@@ -129,3 +129,7 @@ def seller_buyer_state_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.order_status_funnel(_t(spark, folder, "shop_orders"))
+
+
+def price_band_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_band_mix(_lines(spark, folder), _products(spark, folder), _hot_products(spark, folder))

@@ -355,3 +355,48 @@ def stratified_order_sample(
     )
     u = F.xxhash64(F.col("order_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
     return orders.where(u < fraction)
+
+
+# Upper edges of the price bands, in the shop's currency; the last band is open.
+PRICE_BAND_EDGES = (50, 100, 200, 500)
+
+
+def price_band(price, edges=PRICE_BAND_EDGES):
+    """The band label of a unit price: '0-50', '50-100', ..., '500+'."""
+    p = F.col(price) if isinstance(price, str) else price
+    labels = [f"{lo}-{hi}" for lo, hi in zip((0, *edges[:-1]), edges)]
+    expr = F.when(p.isNull(), F.lit(None).cast("string"))
+    for hi, label in zip(edges, labels):
+        expr = expr.when(p < hi, F.lit(label))
+    return expr.otherwise(F.lit(f"{edges[-1]}+"))
+
+
+def price_band_mix(lines: DataFrame, products: DataFrame, hot_products: DataFrame | None = None) -> DataFrame:
+    """Lines and revenue per product category and unit-price band, with the band's
+    share of the category's revenue."""
+    joined = _with_category(lines, products, hot_products)
+    per = joined.groupBy("category_name", price_band("price").alias("price_band")).agg(
+        F.count(F.lit(1)).alias("lines"), _money_sum("revenue").alias("revenue")
+    )
+    # The category's total is a window over that category's bands: a bounded group.
+    category_total = F.sum("revenue").over(Window.partitionBy("category_name"))
+    return per.withColumn("share_percent", percent("revenue", category_total).cast("double"))
+
+
+def _price_band_sql() -> str:
+    cases = " ".join(
+        f"WHEN l.price < {hi} THEN '{lo}-{hi}'" for lo, hi in zip((0, *PRICE_BAND_EDGES[:-1]), PRICE_BAND_EDGES)
+    )
+    return with_ctes(
+        LINES_CTE,
+        DIM_PRODUCT_CTE,
+        f"""m AS (SELECT p.category_name,
+       CASE WHEN l.price IS NULL THEN NULL {cases} ELSE '{PRICE_BAND_EDGES[-1]}+' END AS price_band,
+       count(*) AS lines, sum(l.revenue) AS revenue
+  FROM lines l JOIN dim_product p ON l.product_id = p.product_key GROUP BY 1, 2),
+t AS (SELECT *, sum(revenue) OVER (PARTITION BY category_name) AS category_revenue FROM m)""",
+    ) + f"""
+SELECT category_name, price_band, lines, revenue, {rounded('revenue', 'category_revenue', 100)} AS share_percent FROM t"""
+
+
+PRICE_BAND_MIX_SQL = _price_band_sql()

@@ -27,6 +27,7 @@ CASES = [
     ("cohort_retention", jobs.cohort_retention, customers.COHORT_RETENTION_SQL),
     ("seller_buyer_state_flows", jobs.seller_buyer_state_flows, customers.SELLER_BUYER_STATE_FLOWS_SQL),
     ("order_status_funnel", jobs.order_status_funnel, delivery.ORDER_STATUS_FUNNEL_SQL),
+    ("price_band_mix", jobs.price_band_mix, analytics.PRICE_BAND_MIX_SQL),
 ]
 
 
