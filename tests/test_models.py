@@ -82,3 +82,22 @@ def test_segments_and_demand(spark):
     assert seg.select("segment").distinct().count() == 4
     demand = models.category_demand_forecast(spark, folder).collect()
     assert demand and all(r.forecast_units >= 0 for r in demand)
+
+
+def test_category_demand_forecast_on_held_out_week(spark, sf01):
+    from mercato.plans.sqlref import DIM_PRODUCT_CTE
+
+    got = {r.category_name: r.forecast_units for r in models.category_demand_forecast(spark, sf01).collect()}
+    actual = dict(
+        duck(sf01)
+        .execute(
+            with_ctes(LINES_CTE, DIM_PRODUCT_CTE)
+            + """SELECT p.category_name, count(*) FROM lines l JOIN dim_product p ON l.product_id = p.product_key
+                 WHERE l.day BETWEEN DATE '2018-05-07' AND DATE '2018-05-13' GROUP BY 1"""
+        )
+        .fetchall()
+    )
+    busy = [c for c, n in actual.items() if n >= 40]
+    assert busy
+    errors = [abs(got.get(c, 0.0) - actual[c]) / actual[c] for c in busy]
+    assert sum(errors) / len(errors) <= 0.35
