@@ -3,7 +3,8 @@
 A global ``row_number()`` pulls every row into one task, and
 ``monotonically_increasing_id()`` leaves gaps that depend on the partitioning.  Here the
 rows are cut into buckets by the leading sort column and a short prefix of the second
-one (a prefix keeps the text order, so bucket order agrees with row order).  Each
+one's hexadecimal bytes (a prefix keeps the text order, so bucket order agrees with row
+order, and the number of prefixes is bounded whatever the text).  Each
 bucket's start is a running sum over the small table of bucket sizes, and rows are
 numbered inside their bucket.  Buckets spread even a single busy day over thousands of
 tasks, and the result equals a global numbering: rows tied on every sort column are
@@ -21,8 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .joins import fits
-
 
 def consecutive_ids(
     df: DataFrame,
@@ -41,24 +40,30 @@ def consecutive_ids(
     bucket, which serves the numbering window and leaves the output clustered in sort
     order (ready to be written without another shuffle).
 
-    ``prefix_len`` defaults to the shortest prefix that cuts the busiest leading value
-    into buckets of about ``rows_per_bucket`` rows (assuming 16 symbols per prefix
-    character, as for hexadecimal ids); finding it costs one aggregate over the
-    leading column.
+    ``prefix_len`` (in characters of the second column) defaults to the shortest prefix
+    that cuts the busiest leading value into buckets of about ``rows_per_bucket`` rows,
+    assuming ids spread over 16 symbols per character (hexadecimal ids); finding it
+    costs one aggregate over the leading column.
     """
     order_by = list(order_by)
     if not order_by:
         raise ValueError("order_by needs at least one column")
     lead = order_by[0]
     second = order_by[1] if len(order_by) > 1 else None
+    text_second = second is not None and isinstance(df.schema[second].dataType, T.StringType)
+    # One aggregate over the leading column: the busiest value and the number of values.
+    busiest, leads = df.groupBy(lead).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n"), F.count(F.lit(1))).first()
+    busiest, leads = busiest or 0, leads or 0
     if prefix_len is None:
-        busiest = df.groupBy(lead).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
         prefix_len = 1
         while 16**prefix_len * rows_per_bucket < busiest and prefix_len < 8:
             prefix_len += 1
+    # Hex digits of the UTF-8 bytes keep the text order (byte order), and a prefix of
+    # 2 * prefix_len digits takes at most 256 ** prefix_len values whatever the data.
+    digits = 2 * prefix_len
     bucket_cols = [F.col(lead).alias("_b0")]
-    if second is not None and isinstance(df.schema[second].dataType, T.StringType):
-        bucket_cols.append(F.substring(F.col(second), 1, prefix_len).alias("_b1"))
+    if text_second:
+        bucket_cols.append(F.substring(F.hex(F.col(second)), 1, digits).alias("_b1"))
     else:
         bucket_cols.append(F.lit(None).cast("string").alias("_b1"))
 
@@ -73,9 +78,10 @@ def consecutive_ids(
     offsets = sizes.select(
         F.col("_b0").alias("_o0"), F.col("_b1").alias("_o1"), (F.sum("_n").over(running) - F.col("_n")).alias("_off")
     )
-    # One row per bucket; broadcast after a bounded check, so the rows are not shuffled
-    # for the join and the numbering window reuses their partitioning.
-    if fits(offsets, max_offset_rows):
+    # One row per bucket, so at most (leading values) x (prefixes) rows: when that bound
+    # is small the offsets are broadcast, the rows are not shuffled for the join, and the
+    # numbering window reuses their partitioning.
+    if leads * (16**digits if text_second else 1) <= max_offset_rows:
         offsets = F.broadcast(offsets)
     if range_partitions:
         keyed = keyed.repartitionByRange(range_partitions, F.col("_b0").asc_nulls_first(), F.col("_b1").asc_nulls_first())
