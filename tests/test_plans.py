@@ -84,3 +84,21 @@ def test_hierarchy_levels_add_up(spark):
     for r in by["day"]:
         days[(r.year, r.month)] = days.get((r.year, r.month), 0) + r.lines
     assert days == months
+
+
+@pytest.mark.parametrize(
+    "job", [report_jobs.quarterly_sales, analytics_jobs.order_value_percentiles, analytics_jobs.category_state_cube]
+)
+def test_results_do_not_depend_on_partition_count(spark, job):
+    from compare import rows_of_spark, same_rows
+
+    folder = data_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = rows_of_spark(job(spark, folder))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        b = rows_of_spark(job(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert same_rows(a, b) is None
