@@ -102,3 +102,8 @@ def test_results_do_not_depend_on_partition_count(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert same_rows(a, b) is None
+
+
+def test_seller_ranking_keeps_top_k_before_the_shuffle(spark):
+    p = plan(analytics_jobs.seller_revenue_ranking(spark, data_dir("sf0.01")))
+    assert "WindowGroupLimit" in p and "Partial" in p
