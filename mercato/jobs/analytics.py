@@ -127,6 +127,10 @@ def seller_buyer_state_flows(spark: SparkSession, folder: str) -> DataFrame:
     return customers.seller_buyer_state_flows(_lines(spark, folder), _customers(spark, folder), _t(spark, folder, "merchants"))
 
 
+def seller_cohort_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.seller_cohort_growth(_lines(spark, folder))
+
+
 def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.order_status_funnel(_t(spark, folder, "shop_orders"))
 

@@ -26,6 +26,7 @@ CASES = [
     ("seller_dispatch_delays", jobs.seller_dispatch_delays, delivery.SELLER_DISPATCH_DELAYS_SQL),
     ("cohort_retention", jobs.cohort_retention, customers.COHORT_RETENTION_SQL),
     ("seller_buyer_state_flows", jobs.seller_buyer_state_flows, customers.SELLER_BUYER_STATE_FLOWS_SQL),
+    ("seller_cohort_growth", jobs.seller_cohort_growth, customers.SELLER_COHORT_GROWTH_SQL),
     ("order_status_funnel", jobs.order_status_funnel, delivery.ORDER_STATUS_FUNNEL_SQL),
     ("price_band_mix", jobs.price_band_mix, analytics.PRICE_BAND_MIX_SQL),
 ]
