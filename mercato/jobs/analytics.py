@@ -131,6 +131,10 @@ def seller_cohort_growth(spark: SparkSession, folder: str) -> DataFrame:
     return customers.seller_cohort_growth(_lines(spark, folder))
 
 
+def customer_reorder_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_reorder_interval(_lines(spark, folder), _customers(spark, folder))
+
+
 def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.order_status_funnel(_t(spark, folder, "shop_orders"))
 

@@ -27,6 +27,7 @@ CASES = [
     ("cohort_retention", jobs.cohort_retention, customers.COHORT_RETENTION_SQL),
     ("seller_buyer_state_flows", jobs.seller_buyer_state_flows, customers.SELLER_BUYER_STATE_FLOWS_SQL),
     ("seller_cohort_growth", jobs.seller_cohort_growth, customers.SELLER_COHORT_GROWTH_SQL),
+    ("customer_reorder_interval", jobs.customer_reorder_interval, customers.CUSTOMER_REORDER_INTERVAL_SQL),
     ("order_status_funnel", jobs.order_status_funnel, delivery.ORDER_STATUS_FUNNEL_SQL),
     ("price_band_mix", jobs.price_band_mix, analytics.PRICE_BAND_MIX_SQL),
 ]

@@ -86,3 +86,22 @@ def test_stalled_lines(fact):
 def test_saturday_is_weekend(fact):
     days = {r.day_of_week: r.is_weekend for r in reports.weekday_order_value(fact).collect()}
     assert days["Saturday"] is True and days["Friday"] is False
+
+
+def test_reorder_interval_by_state(spark):
+    from mercato.plans import customers
+
+    # Made-up buyers: (customer record, person, state) and their purchase days.
+    people = [("c1", "A", "SP"), ("c2", "A", "SP"), ("c3", "A", "RJ"), ("c4", "B", None), ("c5", "C", "SP"), ("c6", "D", "SP")]
+    buys = [
+        ("c1", "2018-01-01"), ("c2", "2018-01-01"), ("c1", "2018-01-11"), ("c2", "2018-02-10"),
+        ("c3", "2018-03-01"), ("c3", "2018-03-05"),
+        ("c4", "2018-01-01"), ("c4", "2018-01-03"),
+        ("c5", "2018-01-05"), ("c5", "2018-01-06"),
+        ("c6", "2018-01-07"), ("c6", "2018-01-07"),
+    ]
+    lines = spark.createDataFrame([(c, dt.date.fromisoformat(d)) for c, d in buys], "customer_id string, day date")
+    dims = spark.createDataFrame(people, "customer_key string, customer_unique_id string, customer_state string")
+    got = {r.customer_state: tuple(r)[1:] for r in customers.customer_reorder_interval(lines, dims).collect()}
+    # SP gaps are 10, 30 (person A, same-day orders count once) and 1 (person C).
+    assert got == {"SP": (2, 3, 10, 30, 13.67), "RJ": (1, 1, 4, 4, 4.0), None: (1, 1, 2, 2, 2.0)}
