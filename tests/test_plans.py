@@ -107,3 +107,11 @@ def test_results_do_not_depend_on_partition_count(spark, job):
 def test_seller_ranking_keeps_top_k_before_the_shuffle(spark):
     p = plan(analytics_jobs.seller_revenue_ranking(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in p and "Partial" in p
+
+
+def test_seller_cohorts_sum_per_seller_month_before_the_shuffle(spark):
+    p = plan(analytics_jobs.seller_cohort_growth(spark, data_dir("sf0.01")))
+    blocks = dict(re.findall(r"^\((\d+)\) (.*?)(?=^\(\d+\) |\Z)", p, flags=re.M | re.S))
+    first = min(int(n) for n, b in blocks.items() if b.startswith("Exchange") and "hashpartitioning(seller_id" in b)
+    below = blocks[str(first - 1)]
+    assert below.startswith("HashAggregate") and "partial_count" in below and "partial_sum" in below
