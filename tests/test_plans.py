@@ -58,6 +58,8 @@ def test_staged_scans_read_only_needed_columns(spark):
         analytics_jobs.category_state_cube,
         analytics_jobs.order_value_percentiles,
         analytics_jobs.rollup_hierarchy,
+        analytics_jobs.seller_cohort_growth,
+        analytics_jobs.customer_reorder_interval,
     ],
 )
 def test_no_python_udfs(spark, job):
@@ -87,7 +89,14 @@ def test_hierarchy_levels_add_up(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [report_jobs.quarterly_sales, analytics_jobs.order_value_percentiles, analytics_jobs.category_state_cube]
+    "job",
+    [
+        report_jobs.quarterly_sales,
+        analytics_jobs.order_value_percentiles,
+        analytics_jobs.category_state_cube,
+        analytics_jobs.seller_cohort_growth,
+        analytics_jobs.customer_reorder_interval,
+    ],
 )
 def test_results_do_not_depend_on_partition_count(spark, job):
     from compare import rows_of_spark, same_rows
