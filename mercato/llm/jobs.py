@@ -6,10 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.parquet import read_table
-from . import mixing
+from . import mixing, secret_ledger
+from .staging import Scratch
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
     mix = mixing.mix_sources(read_table(spark, folder, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets per document: counts of the base kinds, a digest of their spans, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_ledger.scan_versions(docs, Scratch(spark, "secrets").path("ledger"))
+    base = F.filter("spans", lambda s: s["kind_no"] < len(secret_ledger.BASE_RULES))
+    return found.select(
+        "doc_id",
+        *(secret_ledger.span_count(F.col("spans"), rule.kind).alias(f"n_{rule.kind}") for rule in secret_ledger.BASE_RULES),
+        F.sha2(secret_ledger.spans_text(base), 256).alias("base_sha256"),
+        secret_ledger.spans_text(F.col("spans")).alias("spans"),
+    )

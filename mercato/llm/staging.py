@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import scratch_path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 class Scratch:
     """Tables written by one run of an operator, under a fresh folder of their own."""
 
