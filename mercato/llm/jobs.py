@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.parquet import read_table
-from . import mixing, secret_ledger
+from . import mixing, secret_ledger, token_records
 from .staging import Scratch
+from .token_ids import tokenizer_json
+
+END_ID = 2
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,3 +30,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secret_ledger.spans_text(base), 256).alias("base_sha256"),
         secret_ledger.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token records and return their index, read back from the files."""
+    files = Scratch(spark, "tokens")
+    token_records.write_records(read_table(spark, folder, "documents"), files.path("records"), tokenizer_json(), END_ID)
+    index = files.write(token_records.index_records(spark, f"{files.root}/records"), "index")
+    return token_records.with_global_start(index).select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "length")
