@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.parquet import read_table
-from . import mixing, secret_ledger, token_records
+from . import mixing, secret_ledger, token_records, toxicity
 from .staging import Scratch
 from .token_ids import tokenizer_json
 
@@ -38,3 +38,9 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     token_records.write_records(read_table(spark, folder, "documents"), files.path("records"), tokenizer_json(), END_ID)
     index = files.write(token_records.index_records(spark, f"{files.root}/records"), "index")
     return token_records.with_global_start(index).select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "length")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each toxicity category per document, and whether to reject it."""
+    scored = toxicity.classify(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels"))
+    return scored.drop("text").withColumn("toxic", F.col("p_toxic") >= toxicity.THRESHOLD)
