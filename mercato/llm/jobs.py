@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.parquet import read_table
-from . import mixing, secret_ledger, token_records, toxicity
+from . import decontamination, mixing, secret_ledger, token_records, toxicity
 from .staging import Scratch
 from .token_ids import tokenizer_json
 
@@ -44,3 +44,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of each toxicity category per document, and whether to reject it."""
     scored = toxicity.classify(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels"))
     return scored.drop("text").withColumn("toxic", F.col("p_toxic") >= toxicity.THRESHOLD)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the edits between the two."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
