@@ -8,8 +8,10 @@ smallest hash values of the set, from which that likeness is estimated.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,14 @@ from xxhash import xxh3_64_intdigest
 KEPT = 128
 
 
-def phrases(data: bytes) -> set[bytes]:
-    """Lempel-Ziv phrases.  Every prefix of a phrase is one, too, so the next length is found from the last one."""
-    known: set[bytes] = set()
-    at, length, end = 0, 1, len(data)
+def phrases(data: bytes, given: Sequence[bytes] = ()) -> list[bytes]:
+    """Lempel-Ziv phrases in order; ``given`` are those of the beginning, if known already.
+
+    Every prefix of a phrase is one, too, so the next length is found from the last one.  A
+    rest that is a phrase already comes last, as a repetition.
+    """
+    found, known = list(given), set(given)
+    at, length, end = sum(map(len, found)), 1, len(data)
     while at < end:
         if data[at : at + length] in known:
             length += 1
@@ -33,17 +39,36 @@ def phrases(data: bytes) -> set[bytes]:
         else:
             while length > 1 and data[at : at + length - 1] not in known:
                 length -= 1
-        known.add(data[at : at + length])
+        phrase = data[at : at + length]
+        known.add(phrase)
+        found.append(phrase)
         at += length
-    return known
+    return found
+
+
+class Fingerprinter:
+    """Fingerprints texts one after the other; one that begins like the last one isn't parsed anew up to there."""
+
+    def __init__(self) -> None:
+        self.data, self.found, self.hashes = b"", [], np.zeros(0, np.uint64)
+
+    def __call__(self, text: str) -> str:
+        """Smallest phrase hashes in ascending order, 8 hexadecimal digits each; empty for an empty text."""
+        data = text.encode()
+        same, above = 0, min(len(data), len(self.data)) + 1
+        while same + 1 < above:  # length of the common beginning
+            middle = (same + above) // 2
+            same, above = (middle, above) if data[same:middle] == self.data[same:middle] else (same, middle)
+        # The last phrase within it might go on beyond, so it is found again.
+        reused = max(0, bisect_right(list(accumulate(map(len, self.found))), same) - 1)
+        found = phrases(data, self.found[:reused])
+        new = np.fromiter(map(xxh3_64_intdigest, found[reused:]), np.uint64, len(found) - reused)
+        self.data, self.found, self.hashes = data, found, np.concatenate([self.hashes[:reused], new])
+        return np.unique(self.hashes >> np.uint64(32))[:KEPT].astype(">u4").tobytes().hex()
 
 
-@lru_cache(maxsize=8)
 def fingerprint(text: str) -> str:
-    """Smallest phrase hashes in ascending order, 8 hexadecimal digits each; empty for an empty text."""
-    found = phrases(text.encode())
-    hashes = np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found)) >> np.uint64(32)
-    return np.unique(hashes)[:KEPT].astype(">u4").tobytes().hex()
+    return Fingerprinter()(text)
 
 
 def likeness(a: str, b: str) -> float:
@@ -65,8 +90,9 @@ def add_fingerprints(rows: DataFrame, texts: Sequence[str], compare: Sequence[tu
     schema = rows.select(*(F.col(f"`{c}`") for c in kept), *(F.lit(None).cast(k).alias(n) for n, k in zip(new, kinds, strict=True))).schema
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cached = lru_cache(maxsize=8)(Fingerprinter())
         for batch in batches:
-            found = [dict(zip(texts, map(fingerprint, row), strict=True)) for row in zip(*([x or "" for x in batch[t].to_pylist()] for t in texts), strict=True)]
+            found = [dict(zip(texts, map(cached, row), strict=True)) for row in zip(*([x or "" for x in batch[t].to_pylist()] for t in texts), strict=True)]
             columns = [pa.array([f[t] for f in found], pa.string()) for t in texts]
             columns += [pa.array([likeness(f[a], f[b]) for f in found], pa.float64()) for a, b in compare]
             yield pa.RecordBatch.from_arrays([batch[c] for c in kept] + columns, kept + new)

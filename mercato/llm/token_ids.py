@@ -12,8 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words remembered by a worker process; about 200 MB.
-WORDS_KEPT = 1_000_000
+#: Words remembered by a worker process; about 150 MB.
+WORDS_KEPT = 700_000
 #: A space after white space belongs to a run that must be encoded as a whole.
 _RUN = re.compile(r"\s ")
 
