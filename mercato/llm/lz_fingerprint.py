@@ -8,67 +8,51 @@ smallest hash values of the set, from which that likeness is estimated.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 #: Hash values kept; the standard error of a likeness is at most 0.5 / sqrt(KEPT).
 KEPT = 128
 
 
-def phrases(data: bytes, given: Sequence[bytes] = ()) -> list[bytes]:
-    """Lempel-Ziv phrases in order; ``given`` are those of the beginning, if known already.
+def phrase_tree(data: bytes) -> list[int]:
+    """Lempel-Ziv phrases as nodes of a tree, numbered from 1 in order of appearance.
 
-    Every prefix of a phrase is one, too, so the next length is found from the last one.  A
-    rest that is a phrase already comes last, as a repetition.
+    Each node is a known phrase (0 for the empty one) and the byte that follows it, written
+    as ``256 * phrase + byte``.  A rest that is a phrase already adds none.
     """
-    found, known = list(given), set(given)
-    at, length, end = sum(map(len, found)), 1, len(data)
-    while at < end:
-        if data[at : at + length] in known:
-            length += 1
-            while data[at : at + length] in known and at + length <= end:
-                length += 1
-        else:
-            while length > 1 and data[at : at + length - 1] not in known:
-                length -= 1
-        phrase = data[at : at + length]
-        known.add(phrase)
-        found.append(phrase)
-        at += length
-    return found
-
-
-class Fingerprinter:
-    """Fingerprints texts one after the other; one that begins like the last one isn't parsed anew up to there."""
-
-    def __init__(self) -> None:
-        self.data, self.found, self.hashes = b"", [], np.zeros(0, np.uint64)
-
-    def __call__(self, text: str) -> str:
-        """Smallest phrase hashes in ascending order, 8 hexadecimal digits each; empty for an empty text."""
-        data = text.encode()
-        same, above = 0, min(len(data), len(self.data)) + 1
-        while same + 1 < above:  # length of the common beginning
-            middle = (same + above) // 2
-            same, above = (middle, above) if data[same:middle] == self.data[same:middle] else (same, middle)
-        # The last phrase within it might go on beyond, so it is found again.
-        reused = max(0, bisect_right(list(accumulate(map(len, self.found))), same) - 1)
-        found = phrases(data, self.found[:reused])
-        new = np.fromiter(map(xxh3_64_intdigest, found[reused:]), np.uint64, len(found) - reused)
-        self.data, self.found, self.hashes = data, found, np.concatenate([self.hashes[:reused], new])
-        return np.unique(self.hashes >> np.uint64(32))[:KEPT].astype(">u4").tobytes().hex()
+    nodes: dict[int, int] = {}
+    get, phrase = nodes.get, 0
+    for byte in data:
+        key = phrase << 8 | byte
+        phrase = get(key, 0)
+        if not phrase:
+            nodes[key] = len(nodes) + 1
+    return list(nodes)
+
+
+def phrase_hashes(data: bytes) -> np.ndarray:
+    """A 32-bit hash of each phrase's bytes: all phrases climb to the root together, adding up byte by byte."""
+    nodes = np.array([0, *phrase_tree(data)], "i8")
+    parent, value = nodes >> 8, (nodes & 255).astype(np.uint64) + np.uint64(1)
+    value[0] = 0
+    at, total, power = np.arange(len(nodes)), np.zeros(len(nodes), np.uint64), np.uint64(1)
+    while at.any():
+        total += value[at] * power
+        at, power = parent[at], power * np.uint64(0x9E3779B97F4A7C15)
+    total = (total ^ total >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (total ^ total >> np.uint64(29))[1:] >> np.uint64(32)
 
 
 def fingerprint(text: str) -> str:
-    return Fingerprinter()(text)
+    """Smallest phrase hashes in ascending order, 8 hexadecimal digits each; empty for an empty text."""
+    with np.errstate(over="ignore"):
+        return np.unique(phrase_hashes(text.encode()))[:KEPT].astype(">u4").tobytes().hex()
 
 
 def likeness(a: str, b: str) -> float:
@@ -90,7 +74,7 @@ def add_fingerprints(rows: DataFrame, texts: Sequence[str], compare: Sequence[tu
     schema = rows.select(*(F.col(f"`{c}`") for c in kept), *(F.lit(None).cast(k).alias(n) for n, k in zip(new, kinds, strict=True))).schema
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cached = lru_cache(maxsize=8)(Fingerprinter())
+        cached = lru_cache(maxsize=8)(fingerprint)  # a text may stand in neighbouring rows
         for batch in batches:
             found = [dict(zip(texts, map(cached, row), strict=True)) for row in zip(*([x or "" for x in batch[t].to_pylist()] for t in texts), strict=True)]
             columns = [pa.array([f[t] for f in found], pa.string()) for t in texts]
