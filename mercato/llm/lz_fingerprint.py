@@ -40,19 +40,19 @@ def phrase_hashes(data: bytes) -> np.ndarray:
     """A 32-bit hash of each phrase's bytes: all phrases climb to the root together, adding up byte by byte."""
     nodes = np.array([0, *phrase_tree(data)], "i8")
     parent, value = nodes >> 8, (nodes & 255).astype(np.uint64) + np.uint64(1)
-    value[0] = 0
-    at, total, power = np.arange(len(nodes)), np.zeros(len(nodes), np.uint64), np.uint64(1)
-    while at.any():
-        total += value[at] * power
+    total, power = np.zeros(len(nodes), np.uint64), np.ones(1, np.uint64)
+    climbing = at = np.arange(1, len(nodes))
+    while len(at):
+        total[climbing] += value[at] * power
         at, power = parent[at], power * np.uint64(0x9E3779B97F4A7C15)
+        climbing, at = climbing[at > 0], at[at > 0]
     total = (total ^ total >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     return (total ^ total >> np.uint64(29))[1:] >> np.uint64(32)
 
 
 def fingerprint(text: str) -> str:
     """Smallest phrase hashes in ascending order, 8 hexadecimal digits each; empty for an empty text."""
-    with np.errstate(over="ignore"):
-        return np.unique(phrase_hashes(text.encode()))[:KEPT].astype(">u4").tobytes().hex()
+    return np.unique(phrase_hashes(text.encode()))[:KEPT].astype(">u4").tobytes().hex()
 
 
 def likeness(a: str, b: str) -> float:
