@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.parquet import read_table
-from . import decontamination, mixing, secret_ledger, token_records, toxicity
+from . import decontamination, mixing, ngram_join, secret_ledger, token_records, toxicity
 from .staging import Scratch
 from .token_ids import tokenizer_json
 
@@ -49,3 +49,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the edits between the two."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates that each document belongs to."""
+    return ngram_join.near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")

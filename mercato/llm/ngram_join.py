@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import merge_labels
@@ -69,16 +69,21 @@ def _class_of(grams: np.ndarray) -> int:
     return int((mixed ^ mixed >> np.uint64(27)).sum().astype("i8"))
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def _sets(docs: DataFrame, n: int) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [gram_set(t, n) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([_class_of(s) if len(s) else None for s in sets], pa.int64())],
-                ["doc_id", "n", "node"],
+                [batch["doc_id"], batch["row_key"], pa.array([len(s) for s in sets], pa.int64()), pa.array([_class_of(s) if len(s) else None for s in sets], pa.int64())],
+                ["doc_id", "row_key", "n", "node"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(measure, "doc_id long, n long, node long")
+    rows = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row_key"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(measure, "doc_id long, row_key long, n long, node long")
 
 
 def _shared_grams(docs: DataFrame, n: int, fragments: int) -> DataFrame:
@@ -140,12 +145,13 @@ def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame
 
 
 def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Group of each document: doc_id, n_shingles (size of its set) and component_id.
+    """Group of each document: doc_id, n_shingles (size of its set), component_id, group_key and row_key.
 
     The component id is the smallest doc_id that links lead to, the document's own included.
     Words are compared with A-Z in lower case.  Texts of fewer than ``n`` words are a single
     n-gram; null texts and those without words link with nothing.  One row is returned per
-    input row; a null doc_id only counts where its group has no other.
+    input row; a null doc_id only counts where its group has no other.  ``group_key`` is the
+    same for all rows of a group, ``row_key`` a hash of the row's id and text.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     sets = scratch.write(_sets(docs, n), "sets")
@@ -191,10 +197,13 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
 
     named = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = named.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("first"))
-    return named.join(first, "label", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
+    return named.join(first, "label", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"), F.coalesce("label", "row_key").alias("group_key"), "row_key")
 
 
 def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without near-duplicates: the document with the smallest id of each group stays."""
-    extra = near_duplicates(docs, **options).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["_copy"], "left_anti")
+    """``docs`` without near-duplicates: the row with the smallest id of each group stays, once."""
+    groups = near_duplicates(docs, **options)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = groups.groupBy("group_key").agg(first.alias("first")).select(F.col("first.row_key").alias("row_key")).distinct()
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), _row_key().alias("row_key"))
+    return rows.join(kept, "row_key").dropDuplicates(["row_key"]).select("row.*")
