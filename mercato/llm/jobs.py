@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.parquet import read_table
-from . import decontamination, mixing, ngram_join, secret_ledger, token_records, toxicity
+from . import decontamination, hmm, mixing, ngram_join, secret_ledger, token_records, toxicity
 from .staging import Scratch
 from .token_ids import tokenizer_json
 
@@ -54,3 +54,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates that each document belongs to."""
     return ngram_join.near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a model that never saw a seventh of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return hmm.score_corpus(read_table(spark, folder, "documents"), held_out)
