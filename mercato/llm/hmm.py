@@ -29,9 +29,10 @@ from .text import words
 STATES = 8
 FREQUENT_WORDS = 2000
 ENDINGS = 512
-#: Early rounds see an eighth of the blocks each, in turn; the last ``FULL_ROUNDS`` see all.
-EARLY_ROUNDS = 8
+#: Early rounds each see one of ``TURNS`` parts of every text, in turn; the last ``FULL_ROUNDS`` see all.
+EARLY_ROUNDS = 14
 FULL_ROUNDS = 1
+TURNS = 8
 SEGMENT = 256
 BLOCK_ROWS = 4000
 END = b"\n"  # the end of a document, counted as a word; no word holds a line break
@@ -62,13 +63,13 @@ def encode_corpus(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), "held_out").mapInArrow(encode, CORPUS)
 
 
-def _recursion(classes: np.ndarray, sizes: np.ndarray, model: dict, gather: dict | None = None, starts: np.ndarray | None = None) -> np.ndarray:
-    """Log likelihood (natural) of each sequence; with ``gather``, also adds expected counts to it.
+def _recursion(classes: np.ndarray, sizes: np.ndarray, model: dict, first: np.ndarray, gather: dict | None = None, starts: np.ndarray | None = None) -> np.ndarray:
+    """Log likelihood (natural) of each sequence, given where it begins in ``classes``; with ``gather``, also adds expected counts to it.
 
     Sequences run side by side, the longest first, so those still going are a prefix.
     """
     order = np.argsort(-sizes, kind="stable")
-    first, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+    first, sizes = first[order], sizes[order]
     going = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), "left")
     move, emit = model["move"], model["emit"]
     total, kept, scales = np.zeros(len(sizes)), [], []
@@ -134,8 +135,7 @@ def train(corpus: DataFrame, class_counts: np.ndarray, states: int = STATES, ear
     cuts = np.cumsum([states, states * states])
     groups = max(1, math.isqrt(corpus.rdd.getNumPartitions()))
     for step in range(early + full):
-        seen = corpus if step >= early else corpus.where(F.pmod(F.xxhash64("block"), F.lit(early)) == step)
-        given = model
+        given, turn = model, None if step >= early else step % TURNS
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from pyspark import TaskContext
@@ -146,15 +146,15 @@ def train(corpus: DataFrame, class_counts: np.ndarray, states: int = STATES, ear
                     sizes, held = np.array(sizes), np.array(held, bool)
                     classes = np.frombuffer(codes, np.uint16)[np.repeat(~held, sizes)]
                     lengths, begins = _pieces(classes, sizes[~held])
-                    ends = np.cumsum(lengths)
-                    for at in range(0, len(lengths), 2000):
-                        part = slice(at, at + 2000)
-                        low = ends[at] - lengths[at]
-                        _recursion(classes[low : ends[part][-1]], lengths[part], given, gather, begins[part])
+                    chosen = np.arange(len(lengths)) if turn is None else np.arange(turn % max(1, len(lengths)), len(lengths), TURNS)
+                    first = np.cumsum(lengths) - lengths
+                    for at in range(0, len(chosen), 2000):
+                        part = chosen[at : at + 2000]
+                        _recursion(classes, lengths[part], given, first[part], gather, begins[part])
             flat = np.concatenate([gather[k].ravel() for k in ("start", "move", "emit")])
             yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([flat.tobytes()], pa.binary())], ["task", "v"])
 
-        total = _summed(seen.select("held_out", "sizes", "classes").mapInArrow(expect, "task long, v binary"), cuts[1] + c * states, groups)
+        total = _summed(corpus.select("held_out", "sizes", "classes").mapInArrow(expect, "task long, v binary"), cuts[1] + c * states, groups)
         start, move, emit = np.split(total, cuts)
         emit = emit.reshape(c, states)
         model = {
@@ -214,7 +214,7 @@ def score_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 sizes = np.array(row["sizes"])
-                likelihood = _recursion(np.frombuffer(row["classes"], np.uint16), sizes, model) / math.log(10)
+                likelihood = _recursion(np.frombuffer(row["classes"], np.uint16), sizes, model, np.cumsum(sizes) - sizes) / math.log(10)
                 columns = [row["doc_ids"], row["held_out"], sizes, row["known"], [train_tokens] * len(sizes), row["base"], likelihood + row["within"]]
                 kinds = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2]
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], [c.split()[0] for c in SCORES.split(", ")])
