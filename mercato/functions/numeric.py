@@ -15,27 +15,28 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _exact(x: Column) -> Column:
-    # Counts become decimals too, so every ratio is an exact decimal division.
-    return x.cast("decimal(38,2)")
+def _quotient(num: Column, den: Column, places: int) -> Column:
+    """``num / den``, rounded once, half away from zero: whole-number division of cents, no cut-off digits."""
+    n, d = ((x.cast("decimal(38,2)") * 100).cast("decimal(38,0)") for x in (num, den))
+    twice = F.nullif(F.abs(d) * 2, F.lit(0))
+    raised = F.abs(n) * (2 * 10**places) + F.abs(d)
+    whole = F.try_divide(raised - F.try_mod(raised, twice), twice).cast("decimal(30,0)")
+    return (whole * F.signum(n).cast("int") * F.signum(d).cast("int") / 10**places).cast(f"decimal(38,{places})")
 
 
 def ratio(num, den, places: int = 2) -> Column:
     """``num / den`` rounded half away from zero; null when ``den`` is 0 or null."""
-    n, d = _exact(_c(num)), _exact(_c(den))
-    return F.round(F.try_divide(n, F.nullif(d, F.lit(0))), places)
+    return _quotient(_c(num), _c(den), places)
 
 
 def percent(num, den, places: int = 2) -> Column:
     """``num * 100 / den`` rounded half away from zero; null when ``den`` is 0 or null."""
-    n, d = _exact(_c(num)), _exact(_c(den))
-    return F.round(F.try_divide(n * 100, F.nullif(d, F.lit(0))), places)
+    return _quotient(_c(num).cast("decimal(38,2)") * 100, _c(den), places)
 
 
 def growth_percent(now, before, places: int = 2) -> Column:
     """``(now - before) * 100 / before`` rounded; null when ``before`` is 0 or null."""
-    n, b = _exact(_c(now)), _exact(_c(before))
-    return F.round(F.try_divide((n - b) * 100, F.nullif(b, F.lit(0))), places)
+    return percent(_c(now).cast("decimal(38,2)") - _c(before).cast("decimal(38,2)"), before, places)
 
 
 def percent_text(x) -> Column:

@@ -129,24 +129,25 @@ def _stages(model):
 
 
 def _split(features: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    before = F.col("purchased_at") < F.lit(cutoff)
+    # A zoneless literal, as the column is: the session's time zone doesn't matter.
+    before = F.col("purchased_at") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     return features.where(before), features.where(~before)
 
 
 def late_delivery_model(features: DataFrame, outcomes: DataFrame, cutoff: dt.datetime = CUTOFF, seed: int = 7) -> DataFrame:
-    """Probability of arriving after the promised date for every order placed from ``cutoff`` on."""
+    """Probability of arriving after the promised date for every delivered order placed from ``cutoff`` on."""
     past, new = _split(features, cutoff)
     train = past.join(outcomes.select("order_id", F.col("late").cast("double").alias("label")), "order_id")
     model = _stages(GBTClassifier(labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)).fit(train)
-    scored = model.transform(new)
+    scored = model.transform(new.join(outcomes.select("order_id"), "order_id", "left_semi"))
     return scored.select("order_id", vector_to_array("probability")[1].alias("late_probability"))
 
 
 def delivery_days_model(features: DataFrame, outcomes: DataFrame, cutoff: dt.datetime = CUTOFF, seed: int = 7) -> DataFrame:
-    """Predicted delivery days for every order placed from ``cutoff`` on (absolute-error loss)."""
+    """Predicted delivery days for every delivered order placed from ``cutoff`` on (absolute-error loss)."""
     past, new = _split(features, cutoff)
     train = past.join(outcomes.select("order_id", F.col("delivery_days").alias("label")), "order_id")
     model = _stages(
         GBTRegressor(labelCol="label", lossType="absolute", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)
     ).fit(train)
-    return model.transform(new).select("order_id", F.col("prediction").cast("double").alias("predicted_days"))
+    return model.transform(new.join(outcomes.select("order_id"), "order_id", "left_semi")).select("order_id", F.col("prediction").cast("double").alias("predicted_days"))

@@ -350,8 +350,8 @@ def stratified_order_sample(
     """
     orders = (
         lines.join(customers.select(F.col("customer_key").alias("customer_id"), "customer_state"), "customer_id")
-        .select("order_id", "customer_state")
-        .distinct()
+        .groupBy("order_id")
+        .agg(F.min("customer_state").alias("customer_state"))  # an order exported for two buyers counts once
     )
     u = F.xxhash64(F.col("order_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
     return orders.where(u < fraction)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import DIM_DATE, FACT_ROW, cast_to
+from ..sources.parquet import read_if_present
 from . import star
 
 
@@ -24,10 +25,7 @@ class IncrementalFactLoader:
         self.base = base.rstrip("/")
 
     def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.base}/{name}")
-        except Exception:
-            return None
+        return read_if_present(self.spark, f"{self.base}/{name}")
 
     def finished(self) -> set[str]:
         """Ids of the batches recorded as finished (a small list)."""

@@ -59,7 +59,16 @@ def csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select("path", F.regexp_extract("path", r"([^/]+)\.csv$", 1).alias("table_name"), "length")
 
 
-def _reader(spark: SparkSession, multiline: bool, mode: str = "DROPMALFORMED"):
+def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a field of the file holds a line break: then some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def _reader(spark: SparkSession, path: str, multiline: bool | None, mode: str = "DROPMALFORMED"):
+    """Files are read line by line, in parallel, unless a field holds a line break (``multiline`` overrides)."""
+    if multiline is None:
+        multiline = has_quoted_breaks(spark, path)
     return spark.read.options(
         header=True,
         escape='"',
@@ -71,17 +80,17 @@ def _reader(spark: SparkSession, multiline: bool, mode: str = "DROPMALFORMED"):
     )
 
 
-def read_text_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """One CSV file as an all-text table: cleaned header names, empty fields as ''.
 
     Records whose field count differs from the header's are dropped.  Land the result
     (see :func:`ragged_row_drop`) before counting or projecting it.
     """
-    df = header_sanitize(_reader(spark, multiline).csv(path))
+    df = header_sanitize(_reader(spark, path, multiline).csv(path))
     return df.na.fill("")
 
 
-def ragged_row_drop(spark: SparkSession, path: str, land_to: str | None = None, multiline: bool = False) -> DataFrame:
+def ragged_row_drop(spark: SparkSession, path: str, land_to: str | None = None, multiline: bool | None = None) -> DataFrame:
     """One CSV file without its ragged records, landed in Parquet (all text, '' for empty).
 
     Row counts, single-column counts and full rows of the result all agree.
@@ -106,7 +115,7 @@ def csv_dir_ingest(
     folder: str,
     register: bool = True,
     land_to: str | None = None,
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> LoadResult:
     """Load every ``*.csv`` file of ``folder`` as an all-text table named after its stem.
 
@@ -163,14 +172,15 @@ def typed_column(name: str, dtype: T.DataType, present: bool):
         return c.alias(name)
     c = F.when(F.trim(c) != "", F.trim(c))
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
-        # Through double, so '225.0' is 225; beyond that, unparseable text is null.
-        return F.coalesce(c.try_cast(dtype), c.try_cast("double").try_cast(dtype)).alias(name)
+        # '225.0' is 225, but '225.7' is no whole number and becomes null.
+        exact = F.when(c.rlike(r"^[+-]?\d+(\.0*)?$"), F.regexp_replace(c, r"\.0*$", ""))
+        return exact.try_cast(dtype).alias(name)
     return c.try_cast(dtype).alias(name)
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool | None = None) -> DataFrame:
     """One CSV file bound to ``schema`` by header name (not position), with safe casts."""
-    raw = header_sanitize(_reader(spark, multiline).csv(path))
+    raw = header_sanitize(_reader(spark, path, multiline).csv(path))
     present = set(raw.columns)
     return raw.select([typed_column(f.name, f.dataType, f.name in present) for f in schema.fields])
 
@@ -189,7 +199,7 @@ def csv_typed_ingest(
     loaded: dict[str, DataFrame] | None = None,
     register: bool = True,
     land_to: str | None = None,
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> LoadResult:
     """Load the required tables with declared types.
 

@@ -91,13 +91,20 @@ def sql_batch(spark: SparkSession, statements: Iterable[str], on_error: str = "c
 
 
 def batch_summary(spark: SparkSession, results: list[StatementResult]) -> DataFrame:
-    """One row per statement: position, status, message and the row count of its result."""
+    """One row per statement: position, status, message and the row count of its result.
+
+    A result that fails while it is computed marks its statement as failed; the others go on.
+    """
     counted = []
     for r in results:
-        rows = None
+        rows, status, message = None, r.status, r.message
         if r.result is not None and r.result.columns:
-            rows = r.result.count()
-        counted.append((r.position, r.statement, r.status, r.message, rows))
+            try:
+                rows = r.result.count()
+            except Exception as exc:  # the statement fails on its data
+                log.warning("statement %d failed: %s", r.position, exc)
+                status, message = "failed", str(exc).splitlines()[0]
+        counted.append((r.position, r.statement, status, message, rows))
     return spark.createDataFrame(
         counted, "position int, statement string, status string, message string, row_count long"
     )

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans import star
 from ..schemas import ORDER_ITEMS, SHOP_ORDERS
+from ..sources.parquet import read_if_present
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -28,11 +29,7 @@ def _trigger(writer, available_now: bool):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return read_if_present(spark, path) is not None
 
 
 # Fact append: stream-static join into the exactly-once file sink --------------------------
@@ -270,12 +267,12 @@ class LateRowSplitter:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         mark = self._watermark(batch_id)
         ts = F.col("order_purchase_timestamp")
-        late = F.lit(False) if mark is None else (ts.isNotNull() & (ts < F.lit(mark)))
+        late = F.lit(False) if mark is None else (ts.isNotNull() & (ts < F.lit(str(mark)).cast("timestamp_ntz")))
         tagged = batch.withColumn("_late", late)
         (
             tagged.where("_late")
             .drop("_late")
-            .withColumn("watermark", F.lit(mark).cast("timestamp_ntz"))
+            .withColumn("watermark", F.lit(None if mark is None else str(mark)).cast("timestamp_ntz"))
             .write.mode("overwrite")
             .parquet(f"{self.base}/late/batch={batch_id}")
         )
