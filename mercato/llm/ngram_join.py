@@ -11,10 +11,12 @@ documents.
    with anything, so a class that keeps too few others has no link.  Most documents end here.
 3. The rest is ordered by frequency, rarest first.  Linked sets share an n-gram within a
    short prefix of that order, which gives the pairs to look at.
-4. Members of a common n-gram are first compared with a few of themselves (hubs).  Copies
-   of one text are joined that way with few pairs; only pairs that are then still in
-   different groups are compared one by one.  A pair's overlap is counted per fragment and
-   summed up.
+4. Each class is first compared with one hub, a class in the middle of those around it.
+   Copies of one text are joined that way with one pair each.
+5. Only pairs that are then still in different groups are looked at one by one.  What each
+   has in common with its hub, fragment by fragment, bounds what the two can have in common
+   and rules out nearly all pairs that don't link.  The others' overlaps are counted per
+   fragment and summed up.
 """
 
 from __future__ import annotations
@@ -34,8 +36,8 @@ WORDS = 5
 PERCENT = 75
 GRAMS_PER_FRAGMENT = 2_000_000
 #: Fragments in which the overlap of a pair is counted.
-PAIR_FRAGMENTS = 4
-HUB_ROUNDS = 4
+PAIR_FRAGMENTS = 8
+MEMBER = ("node", "n", "label", "hub", "kept", "inside", "outside")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(1 << 12, _MIX | np.uint64(1)))
 
@@ -133,15 +135,32 @@ def _shared_grams(docs: DataFrame, n: int, fragments: int) -> DataFrame:
     return pieces.groupBy("part").applyInArrow(count, "node long, n long, grams array<long>, df array<long>")
 
 
-def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that link; overlaps are counted per fragment and summed up per pair."""
+def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """How many n-grams the pairs (a, b) have in common: per fragment (``parts``), and summed up (``both``)."""
     a = fragments.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "part", F.col("grams").alias("grams_a"))
     b = fragments.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "part", F.col("grams").alias("grams_b"))
-    overlap = F.sum(F.size(F.array_intersect("grams_a", "grams_b")))
-    return (
-        pairs.join(a, "a").join(b, ["b", "part"]).groupBy("a", "b").agg(overlap.alias("both"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
-        .where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent).select("a", "b")
-    )
+    counted = pairs.select("a", "b").join(a, "a").join(b, ["b", "part"]).select("a", "b", "part", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("common"))
+    parts = F.array(*(F.sum(F.when(F.col("part") == f, F.col("common")).otherwise(0)).cast("int") for f in range(PAIR_FRAGMENTS)))
+    return counted.groupBy("a", "b").agg(F.sum("common").alias("both"), parts.alias("parts"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
+
+
+def _reaches(both: Column, percent: int) -> Column:
+    """Whether ``both`` common n-grams are enough for a link between sets of ``n_a`` and ``n_b``."""
+    return both * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+
+
+def _most_common() -> Column:
+    """No two sets have more n-grams in common than this, going by what each shares with one hub.
+
+    In each fragment, the common ones lie within the hub's set or outside of it, and there
+    are at most as many of either kind as the set with fewer of them has.
+    """
+    def least(k: int, of: str) -> Column:
+        return F.least(F.col(f"{of}_a")[k], F.col(f"{of}_b")[k])
+
+    places = range(PAIR_FRAGMENTS)
+    split = sum((least(k, "inside") + least(k, "outside") for k in places), F.lit(0))
+    return F.when(F.col("hub_a") == F.col("hub_b"), split).otherwise(sum((least(k, "kept") for k in places), F.lit(0)))
 
 
 def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -160,40 +179,39 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
 
     least = F.ceil(F.col("n") * percent / 100)  # an overlap of a link, at least
     parts = F.flatten(F.collect_list(F.arrays_zip(F.col("df").alias("df"), F.col("grams").alias("gram"))))
+    common = F.aggregate("grams", F.lit(0.0), lambda total, g: total + F.log2(g["df"]))  # high where others have most n-grams, too
     some = shared.groupBy("node").agg(F.sum(F.size("grams")).alias("kept"), F.first("n").alias("n")).where(F.col("kept") >= least).select("node", "kept")
     able = scratch.write(
         shared.join(some, "node").groupBy("node", "n", "kept").agg(F.array_sort(parts).alias("grams"))
-        .select("node", "n", F.col("grams.gram").alias("grams"), (F.col("kept") - least + 1).cast("int").alias("prefix")),
+        .select("node", "n", F.col("grams.gram").alias("grams"), (F.col("kept") - least + 1).cast("int").alias("prefix"), (common / F.col("n")).alias("centrality")),
         "able",
     )
     cuts = F.transform(F.sequence(F.lit(0), F.lit(PAIR_FRAGMENTS - 1)), lambda f: F.filter("grams", lambda g: F.pmod(g, F.lit(PAIR_FRAGMENTS)) == f))
     cut = scratch.write(able.select("node", "n", F.posexplode(cuts).alias("part", "grams")), "cut")
-    postings = scratch.write(able.select("node", "n", F.explode(F.slice("grams", F.lit(1), F.col("prefix"))).alias("gram")), "postings")
-    labels = able.select("node", F.col("node").alias("label"))
+    postings = scratch.write(able.select("node", "n", "centrality", F.explode(F.slice("grams", F.lit(1), F.col("prefix"))).alias("gram")), "postings")
 
+    # Each class against the hub with which it has the most rare n-grams in common.
     alike = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
-    for step in range(HUB_ROUNDS + 1):
-        placed = scratch.write(postings.join(labels, "node"), f"placed-{step}")
-        groups = placed.groupBy("gram", "label").agg(F.count("*").alias("m"), F.min(F.struct(F.xxhash64("node", F.lit(step)).alias("key"), "node", "n")).alias("hub"))
-        lists = scratch.write(
-            groups.groupBy("gram").agg(F.sum("m").alias("size"), F.max(F.struct("m", "label")).alias("main"), F.min("hub").alias("hub"), F.count("*").alias("k")).where("k > 1"),
-            f"lists-{step}",
-        )
-        left = lists.agg(F.sum((F.col("size") - F.col("main.m")) * F.col("size")), F.sum("size")).first()
-        if not left[0]:
-            break
-        last = step == HUB_ROUNDS or left[0] <= 4 * left[1]
-        one = placed.join(lists, "gram").select("gram", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("label").alias("label_a"), "main", "hub")
-        if last:  # members outside an n-gram's main group against all others
-            other = placed.select("gram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("label").alias("label_b"))
-            pairs = one.where("label_a <> main.label").join(other, "gram").where("label_a <> label_b")
-        else:
-            pairs = one.select("a", "n_a", "label_a", F.col("hub.node").alias("b"), F.col("hub.n").alias("n_b")).where("a <> b")
-        pairs = pairs.where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = scratch.write(_verified(pairs, cut, percent), f"links-{step}")
-        labels = merge_labels(labels, links, scratch, f"merge-{step}")
-        if last:
-            break
+    hubs = postings.groupBy("gram").agg(F.count("*").alias("size"), F.max(F.struct("centrality", "node", "n")).alias("hub")).where("size > 1")
+    met = postings.join(hubs, "gram").select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("hub.node").alias("b"), F.col("hub.n").alias("n_b"), "hub.centrality")
+    nearest = met.where("a <> b").where(alike).groupBy("a", "b").agg(F.count("*").alias("times"), F.first("centrality").alias("centrality"))
+    chosen = nearest.groupBy("a").agg(F.max(F.struct("times", "centrality", "b")).alias("hub")).select("a", "hub.b")
+    compared = scratch.write(_overlaps(chosen, cut), "hub-overlaps")
+    labels = merge_labels(able.select("node", F.col("node").alias("label")), compared.where(_reaches(F.col("both"), percent)), scratch, "hub-merge")
+
+    # N-grams that still lead from one group to another: members outside the main group against all others.
+    placed = postings.drop("centrality").join(labels, "node")
+    groups = placed.groupBy("gram", "label").agg(F.count("*").alias("m"))
+    lists = groups.groupBy("gram").agg(F.max(F.struct("m", "label")).alias("main"), F.count("*").alias("k")).where("k > 1").select("gram", F.col("main.label").alias("main"))
+    kept = cut.groupBy("node").agg(F.array(*(F.sum(F.when(F.col("part") == f, F.size("grams")).otherwise(0)).cast("int") for f in range(PAIR_FRAGMENTS))).alias("kept"))
+    profiles = kept.join(compared.select(F.col("a").alias("node"), F.col("b").alias("hub"), F.col("parts").alias("inside")), "node", "left")
+    profiles = profiles.withColumn("outside", F.array(*(F.col("kept")[k] - F.col("inside")[k] for k in range(PAIR_FRAGMENTS))))
+    members = scratch.write(placed.join(lists, "gram").join(profiles, "node"), "members")
+    one = members.where("label <> main").select("gram", "main", *(F.col(c).alias(f"{c}_a") for c in MEMBER))
+    other = members.select("gram", *(F.col(c).alias(f"{c}_b") for c in MEMBER))
+    pairs = one.join(other, "gram").where("label_a <> label_b AND (label_b = main OR node_a < node_b)").where(alike).where(_reaches(_most_common(), percent))
+    pairs = scratch.write(pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct(), "pairs")
+    labels = merge_labels(labels, _overlaps(pairs, cut).where(_reaches(F.col("both"), percent)), scratch, "merge")
 
     named = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = named.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("first"))
