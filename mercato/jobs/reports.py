@@ -34,7 +34,7 @@ def staged_warehouse(spark: SparkSession, folder: str, with_fact_id: bool = Fals
 
 
 def _fact(spark, folder) -> DataFrame:
-    return star.fact_rows(_t(spark, folder, "shop_orders"), _t(spark, folder, "order_items"))
+    return star.fact_rows(_t(spark, folder, "shop_orders"), _t(spark, folder, "order_items"), keep_date=True)
 
 
 # Star schema -------------------------------------------------------------------------

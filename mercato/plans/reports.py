@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
 from ..functions.numeric import growth_percent, percent_text, ratio
+from .star import FACT_DATE
 from .sqlref import DIM_CUSTOMER_CTE, LINES_CTE, rounded, with_ctes
 
 
@@ -46,9 +47,15 @@ def between_days(fact: DataFrame, first: dt.date | None, last: dt.date | None) -
 
     The filter is on ``date_key``, which Parquet pushes down to row-group statistics;
     a stored fact's month partition column gets the matching predicate, which prunes
-    whole month folders.
+    whole month folders.  A fact read from staging has the purchase date instead, whose
+    bounds Spark turns into bounds on the order table's purchase time.
     """
     cond = F.lit(True)
+    if FACT_DATE in fact.columns:
+        if first is not None:
+            cond = cond & (F.col(FACT_DATE) >= F.lit(first))
+        if last is not None:
+            cond = cond & (F.col(FACT_DATE) <= F.lit(last))
     if first is not None:
         cond = cond & (F.col("date_key") >= F.lit(_key(first)))
     if last is not None:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import calendar as cal
 from ..operators.dedup import smallest_row_per_key
@@ -35,6 +36,9 @@ FACT_ID_ORDER = (
     "customer_key",
 )
 
+# Purchase day as a date, kept beside the fact's own columns where it is read from staging.
+FACT_DATE = "purchase_date"
+
 # The category translation table is a fixed lookup list; it is broadcast only after
 # this bound is proven.
 TRANSLATION_MAX_ROWS = 100_000
@@ -146,8 +150,8 @@ def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
     )
 
 
-def fact_columns(lines: DataFrame) -> DataFrame:
-    """The fact's columns (without ``fact_id``) from sales lines."""
+def fact_columns(lines: DataFrame, keep_date: bool = False) -> DataFrame:
+    """The fact's columns (without ``fact_id``) from sales lines; ``keep_date`` adds the purchase day as a date."""
     return cast_to(
         lines.select(
             cal.date_key("day").alias("date_key"),
@@ -159,17 +163,19 @@ def fact_columns(lines: DataFrame) -> DataFrame:
             F.col("price").alias("unit_price"),
             "revenue",
             F.col("customer_id").alias("customer_key"),
+            F.col("day").alias(FACT_DATE),
         ),
-        FACT_ROW,
+        T.StructType([*FACT_ROW.fields, T.StructField(FACT_DATE, T.DateType())]) if keep_date else FACT_ROW,
     )
 
 
-def fact_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
+def fact_rows(orders: DataFrame, items: DataFrame, keep_date: bool = False) -> DataFrame:
     """Fact rows, one per sales line, without the surrogate key.
 
     Reports read this: none of them needs ``fact_id``, and numbering costs a shuffle.
+    With ``keep_date``, their day filters also reach the scan of the order table.
     """
-    return fact_columns(sales_lines(orders, items))
+    return fact_columns(sales_lines(orders, items), keep_date)
 
 
 def surrogate_key(

@@ -124,3 +124,12 @@ def test_seller_cohorts_sum_per_seller_month_before_the_shuffle(spark):
     first = min(int(n) for n, b in blocks.items() if b.startswith("Exchange") and "hashpartitioning(seller_id" in b)
     below = blocks[str(first - 1)]
     assert below.startswith("HashAggregate") and "partial_count" in below and "partial_sum" in below
+
+
+@pytest.mark.parametrize("job", ["drill_month", "drill_day", "drill_order_lines", "daily_growth", "daily_trend", "stalled_orders", "stalled_orders_with_customer",
+                                 "hot_categories_by_units", "hot_categories_by_revenue", "status_distribution", "headline_kpis", "action_required_count"])
+def test_day_filters_reach_the_order_scan(spark, job):
+    text = plan(getattr(report_jobs, job)(spark, data_dir("sf0.001")))
+    pushed = [p for p in re.findall(r"PushedFilters: .*", text) if "order_purchase_timestamp" in p]
+    bounds = ["Less"] if job in ("stalled_orders", "stalled_orders_with_customer", "action_required_count") else ["Greater", "Less"]  # stalled orders may be of any age
+    assert pushed and all(re.search(rf"{b}Than(OrEqual)?\(order_purchase", p) for p in pushed for b in bounds)
