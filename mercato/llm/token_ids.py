@@ -8,14 +8,36 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 
-#: Words remembered by a worker process; about 150 MB.
-WORDS_KEPT = 700_000
-#: A space after white space belongs to a run that must be encoded as a whole.
+#: Words remembered by a worker process; about 80 MB.
+WORDS_KEPT = 400_000
+#: Characters handed to the tokenizer at once; it needs many times their size while it works.
+CHARS_AT_ONCE = 50_000
+#: A space after white space belongs to a run, which stays in one piece with the words around it.
 _RUN = re.compile(r"\s ")
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+
+
+def _pieces(text: str) -> list[str]:
+    """Cut a text at its single spaces."""
+    return _SINGLE_SPACE.split(text) if _RUN.search(text) else text.split(" ")
+
+
+def _groups(texts: list[str]) -> Iterator[list[str]]:
+    """Neighbouring texts of up to ``CHARS_AT_ONCE`` characters together, or a single longer one."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > CHARS_AT_ONCE:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text) + 1
+    if group:
+        yield group
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -41,15 +63,14 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, self.dtype) for group in _groups(texts) for e in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
         """Encode words, each with a space ahead, as one long text and cut the ids where words open."""
-        odd = [w for w in words if not w or w[-1].isspace()]
-        rest = [w for w in words if w and not w[-1].isspace()]
+        odd = [w for w in words if not w or " " in w or w[-1].isspace()]
+        rest = list(words.difference(odd))
         self.known.update(zip(odd, (x.tobytes() for x in self._plain([" " + w for w in odd])), strict=True))
-        for at in range(0, len(rest), 5000):
-            part = rest[at : at + 5000]
+        for part in _groups(rest):
             ids = self._plain([" " + " ".join(part)])[0]
             cuts = np.flatnonzero(self.opens_word[ids])
             assert len(cuts) == len(part), "the tokenizer joins words across spaces"
@@ -59,12 +80,12 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, as bytes; null is an empty text."""
-        split = [None if not t or _RUN.search(t) else t.split(" ") for t in texts]
+        split = [_pieces(t or "") for t in texts]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        self._learn(set().union(*(p[1:] for p in split if p)) - self.known.keys())
-        first = iter(self._plain([p[0] if p else t or "" for p, t in zip(split, texts, strict=True)]))
-        return [next(first).tobytes() + b"".join(map(self.known.__getitem__, p[1:] if p else ())) for p in split]
+        self._learn(set().union(*(p[1:] for p in split)) - self.known.keys())
+        first = self._plain([p[0] for p in split])
+        return [ids.tobytes() + b"".join(map(self.known.__getitem__, p[1:])) for ids, p in zip(first, split, strict=True)]
 
 
 @lru_cache(maxsize=1)
