@@ -57,7 +57,7 @@ def table_replace(spark: SparkSession, folder: str, target: str | None = None) -
     """Store the fact partitioned by purchase month, replacing any earlier version, and read it back."""
     target = target or scratch_path(spark, "fact_sales")
     fact = star.fact_rows(read_table(spark, folder, "shop_orders"), read_table(spark, folder, "order_items"))
-    warehouse.store_fact(warehouse.numbered_fact(fact, scratch_path(spark, "fact_rows")), target, clustered=True)
+    warehouse.store_fact(warehouse.numbered_fact(fact), target, clustered=True)
     return warehouse.read_fact(spark, target)
 
 

@@ -1,17 +1,11 @@
 """Consecutive row numbers 1..N in a fixed order, without a single-partition sort.
 
 A global ``row_number()`` pulls every row into one task, and
-``monotonically_increasing_id()`` leaves gaps that depend on the partitioning.  Here the
-rows are cut into buckets by the leading sort column and a short prefix of the second
-one's hexadecimal bytes (a prefix keeps the text order, so bucket order agrees with row
-order, and the number of prefixes is bounded whatever the text).  Each
-bucket's start is a running sum over the small table of bucket sizes, and rows are
-numbered inside their bucket.  Buckets spread even a single busy day over thousands of
-tasks, and the result equals a global numbering: rows tied on every sort column are
-interchangeable, so the output multiset does not depend on partitioning or retries.
-
-The input is read twice (bucket sizes, then numbering), so give it a stored input:
-the size pass then reads just two columns.
+``monotonically_increasing_id()`` leaves gaps between partitions.  Here the rows are
+range-partitioned by all sort columns, so a busy first value spreads over many tasks, and
+stored with their place in their partition.  The partitions' sizes, one row each, then
+close the gaps.  Rows tied on every sort column are interchangeable, so the result equals a
+global numbering whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -20,77 +14,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from ..session import remove_scratch, scratch_path
+
+# monotonically_increasing_id() holds the partition above these bits and the place within it below.
+_PLACE_BITS = 33
 
 
 def consecutive_ids(
-    df: DataFrame,
-    order_by: Sequence[str],
-    id_col: str = "id",
-    start: int = 1,
-    prefix_len: int | None = None,
-    range_partitions: int | None = None,
-    max_offset_rows: int = 1_000_000,
-    rows_per_bucket: int = 2_000_000,
+    df: DataFrame, order_by: Sequence[str], id_col: str = "id", start: int = 1, partitions: int | None = None
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
 
-    Ordering is ascending with nulls first, text by code points.  The id column comes
-    first in the output.  With ``range_partitions`` the rows are range-partitioned by
-    bucket, which serves the numbering window and leaves the output clustered in sort
-    order (ready to be written without another shuffle).
-
-    ``prefix_len`` (in characters of the second column) defaults to the shortest prefix
-    that cuts the busiest leading value into buckets of about ``rows_per_bucket`` rows,
-    assuming ids spread over 16 symbols per character (hexadecimal ids); finding it
-    costs one aggregate over the leading column.
+    Ordering is ascending with nulls first, text by code points.  The id column comes first
+    in the output.  ``df`` is computed once and stored under the checkpoint folder; the
+    result reads a stored copy in which each file covers a narrow range of the order.
     """
-    order_by = list(order_by)
     if not order_by:
         raise ValueError("order_by needs at least one column")
-    lead = order_by[0]
-    second = order_by[1] if len(order_by) > 1 else None
-    text_second = second is not None and isinstance(df.schema[second].dataType, T.StringType)
-    # One aggregate over the leading column: the busiest value and the number of values.
-    busiest, leads = df.groupBy(lead).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n"), F.count(F.lit(1))).first()
-    busiest, leads = busiest or 0, leads or 0
-    if prefix_len is None:
-        prefix_len = 1
-        while 16**prefix_len * rows_per_bucket < busiest and prefix_len < 8:
-            prefix_len += 1
-    # Hex digits of the UTF-8 bytes keep the text order (byte order), and a prefix of
-    # 2 * prefix_len digits takes at most 256 ** prefix_len values whatever the data.
-    digits = 2 * prefix_len
-    bucket_cols = [F.col(lead).alias("_b0")]
-    if text_second:
-        bucket_cols.append(F.substring(F.hex(F.col(second)), 1, digits).alias("_b1"))
-    else:
-        bucket_cols.append(F.lit(None).cast("string").alias("_b1"))
-
-    keyed = df.select("*", *bucket_cols)
-    sizes = keyed.groupBy("_b0", "_b1").agg(F.count(F.lit(1)).alias("_n"))
-
-    # Start of each bucket: a running total over the table of bucket sizes, whose rows
-    # are bounded by (distinct leading values) x (distinct prefixes), not by the data.
-    running = Window.orderBy(F.col("_b0").asc_nulls_first(), F.col("_b1").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    offsets = sizes.select(
-        F.col("_b0").alias("_o0"), F.col("_b1").alias("_o1"), (F.sum("_n").over(running) - F.col("_n")).alias("_off")
-    )
-    # One row per bucket, so at most (leading values) x (prefixes) rows: when that bound
-    # is small the offsets are broadcast, the rows are not shuffled for the join, and the
-    # numbering window reuses their partitioning.
-    if leads * (16**digits if text_second else 1) <= max_offset_rows:
-        offsets = F.broadcast(offsets)
-    if range_partitions:
-        keyed = keyed.repartitionByRange(range_partitions, F.col("_b0").asc_nulls_first(), F.col("_b1").asc_nulls_first())
-
-    joined = keyed.join(
-        offsets, keyed["_b0"].eqNullSafe(offsets["_o0"]) & keyed["_b1"].eqNullSafe(offsets["_o1"])
-    ).drop("_o0", "_o1")
-    within = Window.partitionBy("_b0", "_b1").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    numbered = joined.withColumn(
-        id_col, (F.col("_off") + F.row_number().over(within) + F.lit(start - 1)).cast("long")
+    spark = df.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows, ordered = scratch_path(spark, "unnumbered"), scratch_path(spark, "numbered")
+    df.write.parquet(rows)  # finding the ranges reads the sort columns once more
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    (
+        spark.read.schema(df.schema).parquet(rows)
+        .repartitionByRange(partitions, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_at", F.monotonically_increasing_id())
+        .write.parquet(ordered)
     )
-    return numbered.select(id_col, *df.columns)
+    remove_scratch(spark, rows)
+
+    stored = spark.read.parquet(ordered).withColumn("_part", F.shiftright("_at", _PLACE_BITS))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    # One row per partition, so the offsets are always small.
+    numbered = stored.join(F.broadcast(offsets), "_part")
+    return numbered.select((F.col("_before") + place + F.lit(start)).cast("long").alias(id_col), *df.columns)

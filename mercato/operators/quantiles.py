@@ -23,6 +23,13 @@ ACCURACY = 20_000
 MARGIN = 5.0 / ACCURACY
 
 
+def _join_groups(left: DataFrame, right: DataFrame, groups: list[str], how: str = "inner") -> DataFrame:
+    """Join on the group columns, with null as a group of its own."""
+    other = right.withColumnsRenamed({g: f"_other_{i}" for i, g in enumerate(groups)})
+    same = [F.col(g).eqNullSafe(F.col(f"_other_{i}")) for i, g in enumerate(groups)]
+    return left.join(other, same, how).drop(*(f"_other_{i}" for i in range(len(groups))))
+
+
 def exact_quantiles(
     df: DataFrame,
     groups: Sequence[str],
@@ -32,7 +39,7 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group: ``n``, ``max``, and one column per probability.
 
-    Rows with a null value are ignored.  ``names`` defaults to ``q0``, ``q1``, ...
+    Rows with a null value are ignored; null groups count like others.  ``names`` defaults to ``q0``, ``q1``, ...
     Two passes over the data: the sketch, then one bracket pass for all probabilities,
     in which each row is credited to probability ``i`` either as "below the bracket"
     (a null value that sorts first, so the running count starts from it) or with its
@@ -77,21 +84,20 @@ def exact_quantiles(
             lambda c: c["below"] | c["inside"],
         )
     ).alias("_c")
-    credited = data.join(bounds.select(*groups, "_lo", "_hi"), groups).select(*groups, credit)
+    credited = _join_groups(data, bounds.select(*groups, "_lo", "_hi"), groups).select(*groups, credit)
     counts = credited.groupBy(*groups, F.col("_c.i").alias("_i"), F.col("_c.v").alias("_bv")).agg(
         F.count(F.lit(1)).alias("_cnt")
     )
     running = Window.partitionBy(*groups, "_i").orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    ranked = counts.withColumn("_cum", F.sum("_cnt").over(running)).join(bounds.select(*groups, "_r"), groups)
+    ranked = _join_groups(counts.withColumn("_cum", F.sum("_cnt").over(running)), bounds.select(*groups, "_r"), groups)
     target = F.col("_r")[F.col("_i")]
     picked = ranked.where(
         F.col("_bv").isNotNull() & (F.col("_cum") >= target) & (F.col("_cum") - F.col("_cnt") < target)
     )
     wide = picked.groupBy(*groups).agg(*[F.max(F.when(F.col("_i") == i, F.col("_bv"))).alias(names[i]) for i in range(k)])
-    out = bounds.select(*groups, F.col("_n").alias("n"), F.col("_max").alias("max")).join(wide, groups, "left")
-    return out
+    return _join_groups(bounds.select(*groups, F.col("_n").alias("n"), F.col("_max").alias("max")), wide, groups, "left")
 
 
 def nearest_rank(p: float, n: int) -> int:

@@ -178,14 +178,12 @@ def fact_rows(orders: DataFrame, items: DataFrame, keep_date: bool = False) -> D
     return fact_columns(sales_lines(orders, items), keep_date)
 
 
-def surrogate_key(
-    fact: DataFrame, order_by=FACT_ID_ORDER, start: int = 1, range_partitions: int | None = None
-) -> DataFrame:
+def surrogate_key(fact: DataFrame, order_by=FACT_ID_ORDER, start: int = 1) -> DataFrame:
     """Give fact rows a consecutive ``fact_id`` from ``start`` in ``order_by`` order.
 
-    With ``range_partitions`` the result is also clustered by day, ready to store.
+    The result reads a stored copy that is clustered by day.
     """
-    return cast_to(consecutive_ids(fact, order_by, "fact_id", start, range_partitions=range_partitions), FACT_SALES)
+    return cast_to(consecutive_ids(fact, order_by, "fact_id", start), FACT_SALES)
 
 
 def fact_sales(orders: DataFrame, items: DataFrame) -> DataFrame:

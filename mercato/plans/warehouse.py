@@ -65,20 +65,9 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return cast_to(spark.read.parquet(path), FACT_SALES)
 
 
-def numbered_fact(fact: DataFrame, staging: str) -> DataFrame:
-    """The fact with ``fact_id``, numbered from a staged Parquet copy.
-
-    Numbering reads its input twice (bucket sizes, then the rows).  Staging the joined
-    fact once means the orders-to-lines join runs once, and the size pass reads just
-    two columns of the staged copy.  The numbered rows come out range-partitioned by
-    day, so storing them needs no further shuffle.
-    """
-    if "fact_id" in fact.columns:
-        return fact
-    spark = fact.sparkSession
-    fact.write.mode("overwrite").parquet(staging)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return surrogate_key(spark.read.parquet(staging), range_partitions=n)
+def numbered_fact(fact: DataFrame) -> DataFrame:
+    """The fact with ``fact_id``, clustered by day, so storing it needs no further shuffle."""
+    return fact if "fact_id" in fact.columns else surrogate_key(fact)
 
 
 def build_warehouse(wh: Warehouse, path: str) -> DataFrame:
@@ -91,7 +80,7 @@ def build_warehouse(wh: Warehouse, path: str) -> DataFrame:
     for name in ("dim_date", "dim_customer", "dim_product"):
         table_replace(wh.tables()[name], f"{base}/{name}", STAR[name])
     fact = wh.fact_sales
-    store_fact(numbered_fact(fact, f"{base}/_staging/fact_rows"), f"{base}/fact_sales", clustered="fact_id" not in fact.columns)
+    store_fact(numbered_fact(fact), f"{base}/fact_sales", clustered="fact_id" not in fact.columns)
     counts = [
         read_star_table(spark, base, name).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         for name in STAR_TABLES
@@ -114,11 +103,6 @@ def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: Sequence[st
     return fresh.join(existing.select(*keys), keys, "left_anti").select(*existing.columns)
 
 
-def merge_new_keys(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``existing`` plus the new keys of ``incoming`` (see :func:`insert_if_absent`)."""
-    return existing.unionByName(insert_if_absent(existing, incoming, keys))
-
-
 def append_new_keys(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the new keys of ``incoming`` to the Parquet table at ``path`` and read it back.
 

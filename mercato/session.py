@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_made: set[str] = set()  # scratch folders named by this process
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
@@ -31,4 +33,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/mercato/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark)}/mercato/{name}-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`scratch_path` named in this process, once nothing reads it any more."""
+    if path not in _made:
+        raise ValueError(f"not a scratch folder of this process: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.remove(path)

@@ -22,7 +22,7 @@ def _skewed_rows(n=3000, seed=3):
 
 
 def test_exact_quantiles_match_nearest_rank(spark):
-    rows = _skewed_rows()
+    rows = _skewed_rows() + [(None, "o1", v) for v in (3.0, 1.0, 2.0)]
     df = spark.createDataFrame(rows, "g string, o string, v double")
     probs = [0.0, 0.01, 0.5, 0.9, 0.99, 1.0]
     got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
@@ -63,9 +63,9 @@ def test_consecutive_ids_equal_global_numbering(spark):
     df = spark.createDataFrame(rows, "d int, s string, x int")
     key = lambda t: tuple((v is not None, v) for v in t)
     expected = sorted(rows, key=key)
-    # Default buckets, then buckets small enough to split the busy day many ways.
-    for kwargs in ({}, {"rows_per_bucket": 5}, {"range_partitions": 5, "rows_per_bucket": 5}):
-        got = consecutive_ids(df.repartition(7), ["d", "s", "x"], "id", **kwargs).collect()
+    # Few partitions, then enough to split the busy day many ways.
+    for partitions in (None, 1, 40):
+        got = consecutive_ids(df.repartition(7), ["d", "s", "x"], "id", partitions=partitions).collect()
         assert sorted(r.id for r in got) == list(range(1, len(rows) + 1))
         by_id = sorted(got, key=lambda r: r.id)
         assert [(r.d, r.s, r.x) for r in by_id] == expected
