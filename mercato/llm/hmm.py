@@ -7,8 +7,8 @@ classes, scaled at each step, times the shares of its words within their classes
 
 Words are counted over the whole training corpus.  Documents are kept in blocks with their
 words as numbers, so only the words of a block, not all tokens, are shuffled to meet their
-counts.  Each round of training sums expected counts per task, then across tasks in two
-levels; the model itself has a fixed size.
+counts.  Each round of training sums the expected counts of all training texts per task, then
+across tasks in two levels; the model itself has a fixed size.
 """
 
 from __future__ import annotations
@@ -29,10 +29,7 @@ from .text import words
 STATES = 8
 FREQUENT_WORDS = 2000
 ENDINGS = 512
-#: Early rounds each see one of ``TURNS`` parts of every text, in turn; the last ``FULL_ROUNDS`` see all.
-EARLY_ROUNDS = 14
-FULL_ROUNDS = 1
-TURNS = 8
+ROUNDS = 15
 SEGMENT = 256
 BLOCK_ROWS = 4000
 END = b"\n"  # the end of a document, counted as a word; no word holds a line break
@@ -71,33 +68,36 @@ def _recursion(classes: np.ndarray, sizes: np.ndarray, model: dict, first: np.nd
     order = np.argsort(-sizes, kind="stable")
     first, sizes = first[order], sizes[order]
     going = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), "left")
+    # States are rows, so each step works along the sequences.
     move, emit = model["move"], model["emit"]
-    total, kept, scales = np.zeros(len(sizes)), [], []
-    now = np.broadcast_to(model["start"], (len(sizes), len(move)))
+    total, kept, scales, seen = np.zeros(len(sizes)), [], [], []
+    now = np.broadcast_to(model["start"][:, None], (len(move), len(sizes)))
     if starts is not None:  # pieces from within a text begin in any state
-        now = np.where(starts[order][:, None], now, model["usual"])
+        now = np.where(starts[order], now, model["usual"][:, None])
     for t, n in enumerate(going):
-        now = (now if t == 0 else now[:n] @ move) * emit[classes[first[:n] + t]]
-        scale = now.sum(axis=1)
-        now = now / scale[:, None]
+        at = classes[first[:n] + t].astype(np.intp)
+        now = (now if t == 0 else move.T @ now[:, :n]) * np.ascontiguousarray(emit.take(at, axis=0).T)
+        scale = now.sum(axis=0)
+        now /= scale
         total[:n] += np.log(scale)
         if gather is not None:
             kept.append(now)
             scales.append(scale)
-    if gather is not None:
-        after = np.ones((0, len(move)))
+            seen.append(at)
+    if gather is not None and kept:
+        after, shares = np.ones((len(move), 0)), []
         for t in range(len(going) - 1, -1, -1):
-            n, done = going[t], len(after)
-            after = np.concatenate([after, np.ones((n - done, len(move)))])
-            seen = classes[first[:n] + t]
-            share = kept[t] * after
-            gather["emit"] += np.stack([np.bincount(seen, share[:, k], minlength=emit.shape[0]) for k in range(len(move))], axis=1)
+            n, done = going[t], after.shape[1]
+            if n > done:
+                after = np.concatenate([after, np.ones((len(move), n - done))], axis=1)
+            shares.append(kept[t] * after)
             if t:
-                ahead = emit[seen] * after / scales[t][:, None]
-                gather["move"] += move * (kept[t - 1][:n].T @ ahead)
-                after = ahead @ move.T
-            else:
-                gather["start"] += share[starts[order]].sum(axis=0)
+                ahead = np.ascontiguousarray(emit.take(seen[t], axis=0).T) * after / scales[t]
+                gather["move"] += move * (kept[t - 1][:, :n] @ ahead.T)
+                after = move @ ahead
+        gather["start"] += shares[-1][:, starts[order]].sum(axis=1)
+        at, share = np.concatenate(seen[::-1]), np.concatenate(shares, axis=1)
+        gather["emit"] += np.stack([np.bincount(at, x, minlength=len(emit)) for x in share], axis=1)
     out = np.empty(len(total))
     out[order] = total
     return out
@@ -124,7 +124,7 @@ def _normalised(x: np.ndarray, axis: int) -> np.ndarray:
     return x / x.sum(axis=axis, keepdims=True)
 
 
-def train(corpus: DataFrame, class_counts: np.ndarray, states: int = STATES, early: int = EARLY_ROUNDS, full: int = FULL_ROUNDS) -> dict:
+def train(corpus: DataFrame, class_counts: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> dict:
     """Baum-Welch over the training documents of ``corpus`` (block, held_out, sizes, classes)."""
     rng, c = np.random.default_rng(0), len(class_counts)
     usual = (class_counts + 0.5) / (class_counts + 0.5).sum()
@@ -134,8 +134,8 @@ def train(corpus: DataFrame, class_counts: np.ndarray, states: int = STATES, ear
     }
     cuts = np.cumsum([states, states * states])
     groups = max(1, math.isqrt(corpus.rdd.getNumPartitions()))
-    for step in range(early + full):
-        given, turn = model, None if step >= early else step % TURNS
+    for _ in range(rounds):
+        given = model
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from pyspark import TaskContext
@@ -146,10 +146,9 @@ def train(corpus: DataFrame, class_counts: np.ndarray, states: int = STATES, ear
                     sizes, held = np.array(sizes), np.array(held, bool)
                     classes = np.frombuffer(codes, np.uint16)[np.repeat(~held, sizes)]
                     lengths, begins = _pieces(classes, sizes[~held])
-                    chosen = np.arange(len(lengths)) if turn is None else np.arange(turn % max(1, len(lengths)), len(lengths), TURNS)
                     first = np.cumsum(lengths) - lengths
-                    for at in range(0, len(chosen), 2000):
-                        part = chosen[at : at + 2000]
+                    for at in range(0, len(lengths), 2000):
+                        part = slice(at, at + 2000)
                         _recursion(classes, lengths[part], given, first[part], gather, begins[part])
             flat = np.concatenate([gather[k].ravel() for k in ("start", "move", "emit")])
             yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([flat.tobytes()], pa.binary())], ["task", "v"])
