@@ -1,7 +1,8 @@
 """Toxicity by a chain of linear classifiers.
 
-The categories are predicted one after the other, and each model sees the probabilities of
-the categories before it.  While training, those probabilities come from models that were
+The categories are kinds of toxic texts, found by clustering the words that mark them, and
+``toxic`` itself.  They are predicted one after the other, and each model sees the
+probabilities of the categories before it.  While training, those probabilities come from models that were
 fitted without the document's fold, so later models learn how reliable earlier ones are on
 new documents.  Features are the words of a text and their first letters, as insults are
 inflected and compounded; which of them matter is found by counting over labelled texts.
@@ -10,7 +11,7 @@ inflected and compounded; which of them matter is found by counting over labelle
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,22 +27,16 @@ FEATURES = 3000
 FOLDS = 3
 STEMS = (4, 5, 6, 7)
 THRESHOLD = 0.5
-#: English words that place a toxic text in a category; texts with none of them train the last model only.
-CATEGORY_WORDS = {
-    "insult": ("idiot", "moron", "clown", "loser", "scum"),
-    "contempt": ("trash", "worthless", "disgusting", "pathetic", "stupid"),
-}
+#: Kinds of toxic texts; every toxic text belongs to one.
+KINDS = ("kind_1", "kind_2")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-_CATEGORIES_OF = {w: f"#{c}" for c, words in CATEGORY_WORDS.items() for w in words}
-
 
 def features(text: str | None) -> set[str]:
-    """Distinct words of a text, their first letters followed by ``*``, and ``#<category>`` for words listed in one."""
+    """Distinct words of a text, and their first letters followed by ``*``."""
     found = set(_WORD.findall((text or "").lower()))
-    listed = {_CATEGORIES_OF[w] for w in found & _CATEGORIES_OF.keys()}
-    return found.union(listed, *({f"{w[:k]}*" for w in found if len(w) >= k} for k in STEMS))
+    return found.union(*({f"{w[:k]}*" for w in found if len(w) >= k} for k in STEMS))
 
 
 @dataclass(frozen=True)
@@ -87,18 +82,38 @@ def _fit(rows: np.ndarray, cols: np.ndarray, n_features: int, earlier: np.ndarra
     return w, v, b
 
 
-def fit_chain(labelled: DataFrame, categories: Sequence[str], most_rows: int = TRAINING_ROWS, n_features: int = FEATURES) -> Chain:
-    """Fit a chain on ``labelled`` (doc_id, text and a 0/1 column per category; null counts as 0).
+def _kinds(rows: np.ndarray, cols: np.ndarray, marks: np.ndarray, toxic: np.ndarray, kinds: int, steps: int = 20) -> np.ndarray:
+    """Number of each toxic text's kind, by k-means on the directions of its features weighted by ``marks``.
+
+    Each kind starts from the feature that marks most of the toxic texts without an earlier kind's.
+    """
+    used = toxic[rows]
+    rows, cols = rows[used], cols[used]
+    value = marks[cols] / np.sqrt(np.bincount(rows, marks[cols] ** 2, minlength=len(toxic)))[rows]
+    centres, free = np.zeros((kinds, len(marks))), toxic.copy()
+    for centre in centres:
+        weight = np.bincount(cols, marks[cols] * free[rows], minlength=len(marks))
+        if weight.any():
+            centre[weight.argmax()] = 1
+            free[rows[cols == weight.argmax()]] = False
+    for _ in range(steps):
+        kind = np.stack([np.bincount(rows, value * centre[cols], minlength=len(toxic)) for centre in centres]).argmax(axis=0)
+        centres = np.stack([np.bincount(cols, value * (kind[rows] == k), minlength=len(marks)) for k in range(kinds)])
+        centres = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    return kind
+
+
+def fit_chain(labelled: DataFrame, kinds: Sequence[str] = KINDS, most_rows: int = TRAINING_ROWS, n_features: int = FEATURES) -> Chain:
+    """Fit a chain for ``kinds`` and ``toxic`` on ``labelled`` (doc_id, text and toxic as 0/1; null counts as 0).
 
     About ``most_rows`` documents are used, taken by a hash of their ids.  Without positive
     labels every probability is near 0.
     """
-    categories = tuple(categories)
+    categories = (*kinds, "toxic")
     share = min(1.0, most_rows / max(1, labelled.count()))
-    targets = F.array(*(F.coalesce(F.col(c).cast("int"), F.lit(0)) for c in categories))
     taken = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     scratch = Scratch(labelled.sparkSession, "toxicity")
-    sample = scratch.write(taken.select("doc_id", "text", targets.alias("y")).repartition(4 * labelled.sparkSession.sparkContext.defaultParallelism), "sample")
+    sample = scratch.write(taken.select("doc_id", "text", F.coalesce(F.col("toxic").cast("int"), F.lit(0)).alias("y")).repartition(4 * labelled.sparkSession.sparkContext.defaultParallelism), "sample")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,26 +122,28 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], most_rows: int = T
                 found = pa.array([sorted(features(t)) for t in part["text"].to_pylist()], pa.list_(pa.string()))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["y"], found], ["doc_id", "y", "found"])
 
-    found = sample.mapInArrow(extract, "doc_id long, y array<int>, found array<string>")
-    any_label = F.array_max("y")
-    counts = found.select(F.explode("found").alias("feature"), any_label.alias("y")).groupBy("feature").agg(F.sum("y").alias("pos"), F.count("*").alias("n"))
-    sizes = sample.agg(F.sum(any_label), F.count("*")).first()
+    found = sample.mapInArrow(extract, "doc_id long, y int, found array<string>")
+    counts = found.select(F.explode("found").alias("feature"), "y").groupBy("feature").agg(F.sum("y").alias("pos"), F.count("*").alias("n"))
+    sizes = sample.agg(F.sum("y"), F.count("*")).first()
     positives, total = float(sizes[0] or 0), float(sizes[1])
     lift = F.log(((F.col("pos") + 0.5) / (positives + 1)) / ((F.col("n") - F.col("pos") + 0.5) / (total - positives + 1)))
-    chosen = counts.where("pos >= 3").select("feature", (F.col("pos") * lift).alias("gain")).where("gain > 0").orderBy(F.desc("gain"), "feature").limit(n_features)
-    places = {r.feature: k for k, r in enumerate(chosen.collect())}  # at most n_features
+    chosen = counts.where("pos >= 3").select("feature", lift.alias("lift"), (F.col("pos") * lift).alias("gain")).where("gain > 0").orderBy(F.desc("gain"), "feature").limit(n_features)
+    best = chosen.collect()  # at most n_features
+    places, marks = {r.feature: k for k, r in enumerate(best)}, np.array([r.lift for r in best], float)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = [[places[f] for f in features(t) if f in places] for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["y"], pa.array(at, pa.list_(pa.int32()))], ["doc_id", "y", "at"])
 
-    table = sample.mapInArrow(locate, "doc_id long, y array<int>, at array<int>").toArrow()  # at most most_rows
+    table = sample.mapInArrow(locate, "doc_id long, y int, at array<int>").toArrow()  # at most most_rows
     at = table["at"].to_pylist()
     scratch.drop()
     rows = np.repeat(np.arange(len(at)), [len(a) for a in at])
     cols = np.array([c for a in at for c in a], "i8")
-    y = np.array(table["y"].to_pylist(), float).reshape(len(at), len(categories))
+    toxic = np.array(table["y"].to_pylist(), bool)
+    kind = _kinds(rows, cols, marks, toxic, len(kinds))
+    y = np.column_stack([*(toxic & (kind == c) for c in range(len(kinds))), toxic]).astype(float)
     fold = np.array([hash((i or 0) * 2654435761 % (1 << 32)) % FOLDS for i in table["doc_id"].to_pylist()], int)
 
     k = len(categories)
@@ -162,21 +179,15 @@ def score_texts(docs: DataFrame, chain: Chain) -> DataFrame:
     return docs.mapInArrow(score, schema)
 
 
-def label_categories(docs: DataFrame, labels: DataFrame, words: Mapping[str, Sequence[str]] = CATEGORY_WORDS) -> DataFrame:
-    """Up to ``TRAINING_ROWS`` labelled documents with a column per category, told by its words, and ``toxic`` itself.
-
-    Of several labels for one document the highest counts.
-    """
+def label_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Up to ``TRAINING_ROWS`` labelled documents with ``toxic``; of several labels for one document the highest counts."""
     picked = (
         labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     )
-    lower = F.lower(F.coalesce("text", F.lit("")))
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
-        "doc_id", "text", "toxic", *((F.col("toxic") * lower.rlike(rf"\b({'|'.join(w)})\b").cast("int")).alias(c) for c, w in words.items())
-    )
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "text", "toxic")
 
 
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with a probability per category and for ``toxic``, from a chain fitted on their labels."""
-    return score_texts(docs, fit_chain(label_categories(docs, labels), (*CATEGORY_WORDS, "toxic")))
+    """``docs`` with a probability per kind and for ``toxic``, from a chain fitted on their labels."""
+    return score_texts(docs, fit_chain(label_documents(docs, labels)))
