@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.parquet import read_table
-from . import decontamination, hmm, mixing, ngram_join, secret_ledger, token_records, toxicity
+from . import decontamination, hmm, infilling, line_quality, mixing, ngram_join, secret_ledger, token_records, toxicity, vector_codes
 from .staging import Scratch
 from .token_ids import tokenizer_json
 
@@ -60,3 +60,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a model that never saw a seventh of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return hmm.score_corpus(read_table(spark, folder, "documents"), held_out)
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Short code of each embedding, and what the codes lose per embedding and per label."""
+    return vector_codes.compress(read_table(spark, folder, "embeddings"), "embedding")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the output and of the text restored from it."""
+    moved = infilling.restore(infilling.infill(read_table(spark, folder, "documents")))
+    digests = (F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document by its lines, learned from the labels of two thirds of the ids."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    scored = line_quality.score(docs, line_quality.fit(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= line_quality.THRESHOLD).cast("int").alias("predicted")
+    bad_lines = F.size(F.filter("line_quality", lambda p: p < line_quality.THRESHOLD)).alias("bad_lines")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, F.size("line_quality").alias("lines"), bad_lines)
