@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import hot_key_join, hot_keys
 from .components import merge_labels
 from .staging import Scratch
 from .text import words
@@ -35,6 +36,13 @@ from .text import words
 WORDS = 5
 PERCENT = 75
 GRAMS_PER_FRAGMENT = 2_000_000
+#: N-grams that a task cuts into fragments at a time.
+GRAMS_AT_ONCE = 2_000_000
+#: N-grams on this share of a sample's documents are common; they count as being in MANY classes.
+COMMON_SHARE, SAMPLE_ROWS, MANY = 0.01, 10_000, (1 << 31) - 1
+PACKED_NAMES = ["part", "grams", "nodes", "sizes", "counts", "df"]
+PACKED = "part int, " + ", ".join(f"{c} binary" for c in PACKED_NAMES[1:])
+PACKED_SCHEMA = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in PACKED_NAMES[1:])])
 #: Fragments in which the overlap of a pair is counted.
 PAIR_FRAGMENTS = 8
 MEMBER = ("node", "n", "label", "hub", "kept", "inside", "outside")
@@ -88,51 +96,115 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
     return rows.mapInArrow(measure, "doc_id long, row_key long, n long, node long")
 
 
-def _shared_grams(docs: DataFrame, n: int, fragments: int) -> DataFrame:
-    """Per class and fragment: the n-grams that other classes have, too, and in how many classes each occurs."""
+def _common_grams(docs: DataFrame, n: int, rows: int) -> np.ndarray:
+    """N-grams that many documents of a sample have, sorted.  They only decide how work is dealt out, never what is found."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [gram_set(t, n) for t in batch["text"].to_pylist()]
+            grams, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+            often = times > 1
+            yield pa.RecordBatch.from_arrays([pa.array(grams[often].view("i8")), pa.array(times[often])], ["gram", "times"])
+
+    every = max(1, rows // SAMPLE_ROWS)
+    sample = docs.where(F.pmod(_row_key(), F.lit(every)) == 0).select(F.col("text").cast("binary").alias("text"))
+    found = sample.mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
+    common = found.where(F.col("times") >= max(2.0, COMMON_SHARE * rows / every)).select("gram").collect()  # at most the n-grams of 1 / COMMON_SHARE texts
+    return np.sort(np.array([r.gram for r in common], "i8").view(np.uint64))
+
+
+def _within(grams: np.ndarray, few: np.ndarray) -> np.ndarray:
+    """Which ``grams`` are among the sorted ``few``."""
+    if not len(few):
+        return np.zeros(len(grams), bool)
+    return few[np.minimum(np.searchsorted(few, grams), len(few) - 1)] == grams
+
+
+def _packed(part: np.ndarray, grams: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, df: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """A row for each part that has n-grams: those n-grams, the classes they belong to and the sizes of the classes' sets."""
+    if not len(part):
+        return
+    order = np.lexsort((nodes, part))
+    part, grams, nodes, sizes = part[order], grams[order], nodes[order], sizes[order]
+    opens = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (nodes[1:] != nodes[:-1])])
+    counts = np.diff(np.r_[opens, len(part)]).astype("i4")
+    parts, first = np.unique(part[opens], return_index=True)
+    for p, at, to in zip(parts.tolist(), first, np.r_[first[1:], len(opens)], strict=True):
+        all_of = slice(opens[at], opens[to] if to < len(opens) else len(part))
+        own = [grams[all_of], nodes[opens[at:to]], sizes[opens[at:to]], counts[at:to], np.zeros(0, "i4") if df is None else df[order][all_of].astype("i4")]
+        yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in own)], PACKED_NAMES)
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """The n-grams of packed rows with their classes, the sizes of the classes' sets, and in how many classes each occurs."""
+    grams, nodes, sizes, counts, df = (np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in zip(PACKED_NAMES[1:], (np.uint64, "i8", "i8", "i4", "i4"), strict=True))
+    return grams, np.repeat(nodes, counts), np.repeat(sizes, counts), df
+
+
+def _first_of_each(grams: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Places of the distinct pairs, by n-gram; a class may come from several tasks."""
+    order = np.lexsort((nodes, grams))
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (grams[order[1:]] != grams[order[:-1]]) | (nodes[order[1:]] != nodes[order[:-1]])
+    return order[fresh]
+
+
+def _linkable(docs: DataFrame, n: int, percent: int, fragments: int, common: np.ndarray) -> DataFrame:
+    """Classes that have enough n-grams in common with others for a link, with those n-grams, rarest first.
+
+    N-grams travel to their fragment to be counted, and the shared ones back to buckets of
+    classes.  Both ways, all that a task has for a fragment or bucket is one row.
+    """
+    buckets = fragments // 2 + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush(sets: dict[int, np.ndarray], turn: int) -> Iterator[pa.RecordBatch]:
+            sizes = np.array([len(s) for s in sets.values()], "i8")
+            grams, nodes = np.concatenate(list(sets.values())), np.repeat(np.array(list(sets), "i8"), sizes)
+            part = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype("i4")
+            # The frequent ones of many texts would overload their fragments; any fragment will do for them.
+            part[_within(grams, common)] = turn % fragments
+            return _packed(part, grams, nodes, np.repeat(sizes, sizes))
+
+        sets: dict[int, np.ndarray] = {}
+        held = turn = 0
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                sets = {_class_of(s): s for t in batch["text"].slice(at, 2000).to_pylist() if len(s := gram_set(t, n))}
-                if not sets:
-                    continue
-                sizes = np.array([len(s) for s in sets.values()], "i8")
-                grams, owner = np.concatenate(list(sets.values())), np.repeat(np.arange(len(sets)), sizes)
-                part = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype("i4")
-                order = np.argsort(part, kind="stable")
-                ends = np.searchsorted(part[order], np.arange(fragments + 1))
-                nodes, rows = np.array(list(sets), "i8"), []
-                for f in range(fragments):
-                    own = order[ends[f] : ends[f + 1]]
-                    who, count = np.unique(owner[own], return_counts=True)
-                    rows.append((f, grams[own].tobytes(), nodes[who].tobytes(), sizes[who].tobytes(), count.astype("i4").tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if k == 0 else pa.binary()) for k, c in enumerate(map(list, zip(*rows, strict=True)))], ["part", "grams", "nodes", "sizes", "counts"])
+            for text in batch["text"]:
+                if len(grams := gram_set(text.as_py(), n)) and (node := _class_of(grams)) not in sets:
+                    sets[node] = grams
+                    held += len(grams)
+                    turn = turn or node
+                if held >= GRAMS_AT_ONCE:
+                    yield from flush(sets, turn)
+                    sets, held, turn = {}, 0, 0
+        if sets:
+            yield from flush(sets, turn)
 
     def count(table: pa.Table) -> pa.Table:
-        def column(name: str, kind: object) -> np.ndarray:
-            return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-
-        grams, counts = column("grams", np.uint64), column("counts", "i4")
-        row = np.repeat(np.arange(len(counts)), counts)
-        nodes, sizes = column("nodes", "i8"), column("sizes", "i8")
-        order = np.lexsort((nodes[row], grams))
-        grams, row = grams[order], row[order]
-        fresh = np.ones(len(grams), bool)  # a class may come from several batches
-        fresh[1:] = (grams[1:] != grams[:-1]) | (nodes[row[1:]] != nodes[row[:-1]])
-        grams, row = grams[fresh], row[fresh]
-        _, at, classes = np.unique(grams, return_inverse=True, return_counts=True)
-        keep = classes[at] > 1
-        grams, row, df = grams[keep], row[keep], classes[at][keep]
-        order = np.argsort(nodes[row], kind="stable")
-        grams, df, node, size = grams[order], df[order], nodes[row][order], sizes[row][order]
-        starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]]) if len(node) else np.zeros(0, "i8")
-        offsets = pa.array(np.r_[starts, len(node)].astype("i4"))
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(x.astype("i8"))) for x in (grams.view("i8"), df)]
-        return pa.table([pa.array(node[starts]), pa.array(size[starts]), *lists], ["node", "n", "grams", "df"])
-
-    pieces = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(cut, "part int, grams binary, nodes binary, sizes binary, counts binary")
-    return pieces.groupBy("part").applyInArrow(count, "node long, n long, grams array<long>, df array<long>")
+        grams, nodes, sizes, _ = _unpacked(table)
+        kept = _first_of_each(grams, nodes)
+        grams, nodes, sizes = grams[kept], nodes[kept], sizes[kept]
+        _, at, times = np.unique(grams, return_inverse=True, return_counts=True)
+        df = np.where(_within(grams, common), MANY, np.minimum(times[at], MANY))
+        shared = df > 1
+        bucket = ((nodes.view(np.uint64) * _MIX >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype("i4")
+        return pa.Table.from_batches(_packed(bucket[shared], grams[shared], nodes[shared], sizes[shared], df[shared]), PACKED_SCHEMA)
+
+    def gather(table: pa.Table) -> pa.Table:
+        grams, nodes, sizes, df = _unpacked(table)
+        kept = _first_of_each(grams, nodes)
+        kept = kept[np.lexsort((grams[kept].view("i8"), df[kept], nodes[kept]))]
+        grams, nodes, sizes, df = grams[kept], nodes[kept], sizes[kept], df[kept]
+        opens = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]]) if len(nodes) else np.zeros(0, "i8")
+        shared, size = np.diff(np.r_[opens, len(nodes)]), sizes[opens]
+        spare = shared - -(-size * percent // 100)  # beyond the least overlap of a link
+        central = np.add.reduceat(np.log2(df), opens) / size if len(opens) else np.zeros(0)  # high where others have most n-grams, too
+        able = spare >= 0
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(shared[able])], pa.int32()), pa.array(grams[np.repeat(able, shared)].view("i8")))
+        return pa.table([pa.array(nodes[opens[able]]), pa.array(size[able]), lists, pa.array((spare[able] + 1).astype("i4")), pa.array(central[able])], ["node", "n", "grams", "prefix", "centrality"])
+
+    pieces = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(cut, PACKED)
+    return pieces.groupBy("part").applyInArrow(count, PACKED).groupBy("part").applyInArrow(gather, "node long, n long, grams array<long>, prefix int, centrality double")
 
 
 def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -174,18 +246,8 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     sets = scratch.write(_sets(docs, n), "sets")
-    fragments = int((sets.agg(F.sum("n")).first()[0] or 0) // GRAMS_PER_FRAGMENT) + 1
-    shared = scratch.write(_shared_grams(docs, n, fragments), "shared")
-
-    least = F.ceil(F.col("n") * percent / 100)  # an overlap of a link, at least
-    parts = F.flatten(F.collect_list(F.arrays_zip(F.col("df").alias("df"), F.col("grams").alias("gram"))))
-    common = F.aggregate("grams", F.lit(0.0), lambda total, g: total + F.log2(g["df"]))  # high where others have most n-grams, too
-    some = shared.groupBy("node").agg(F.sum(F.size("grams")).alias("kept"), F.first("n").alias("n")).where(F.col("kept") >= least).select("node", "kept")
-    able = scratch.write(
-        shared.join(some, "node").groupBy("node", "n", "kept").agg(F.array_sort(parts).alias("grams"))
-        .select("node", "n", F.col("grams.gram").alias("grams"), (F.col("kept") - least + 1).cast("int").alias("prefix"), (common / F.col("n")).alias("centrality")),
-        "able",
-    )
+    rows, grams = sets.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    able = scratch.write(_linkable(docs, n, percent, int(grams // GRAMS_PER_FRAGMENT) + 1, _common_grams(docs, n, rows)), "able")
     cuts = F.transform(F.sequence(F.lit(0), F.lit(PAIR_FRAGMENTS - 1)), lambda f: F.filter("grams", lambda g: F.pmod(g, F.lit(PAIR_FRAGMENTS)) == f))
     cut = scratch.write(able.select("node", "n", F.posexplode(cuts).alias("part", "grams")), "cut")
     postings = scratch.write(able.select("node", "n", "centrality", F.explode(F.slice("grams", F.lit(1), F.col("prefix"))).alias("gram")), "postings")
@@ -213,9 +275,9 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
     pairs = scratch.write(pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct(), "pairs")
     labels = merge_labels(labels, _overlaps(pairs, cut).where(_reaches(F.col("both"), percent)), scratch, "merge")
 
-    named = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    named = scratch.write(sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "named")
     first = named.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("first"))
-    return named.join(first, "label", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"), F.coalesce("label", "row_key").alias("group_key"), "row_key")
+    return hot_key_join(named, first, "label", "left", hot=hot_keys(named, "label"), spread_by=["row_key"]).select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"), F.coalesce("label", "row_key").alias("group_key"), "row_key")
 
 
 def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
