@@ -35,9 +35,9 @@ from .text import words
 
 WORDS = 5
 PERCENT = 75
-GRAMS_PER_FRAGMENT = 2_000_000
+GRAMS_PER_FRAGMENT = 1_000_000
 #: N-grams that a task cuts into fragments at a time.
-GRAMS_AT_ONCE = 2_000_000
+GRAMS_AT_ONCE = 1_000_000
 #: N-grams on this share of a sample's documents are common; they count as being in MANY classes.
 COMMON_SHARE, SAMPLE_ROWS, MANY = 0.01, 10_000, (1 << 31) - 1
 PACKED_NAMES = ["part", "grams", "nodes", "sizes", "counts", "df"]

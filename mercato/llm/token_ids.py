@@ -12,8 +12,10 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words remembered by a worker process; about 150 MB.
-WORDS_KEPT = 700_000
+#: Words that a worker process remembers since it last made room; those of the time before are kept, too.
+WORDS_KEPT = 180_000
+#: Texts for which the tokenizer's own, much larger results are held at a time.
+TEXTS_AT_ONCE = 32
 #: A space after white space belongs to a run that must be encoded as a whole.
 _RUN = re.compile(r"\s ")
 
@@ -25,28 +27,34 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts to little-endian ids of two bytes, or of four for larger vocabularies."""
+    """Encodes texts to little-endian ids of two bytes, or of four for larger vocabularies.
 
-    def __init__(self, json: str):
+    With ``escape``, names of special tokens in texts are plain characters, so that no text
+    holds such an id.
+    """
+
+    def __init__(self, json: str, escape: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = escape
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.opens_word = np.zeros(size, bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.opens_word[i] = token.startswith("Ġ")  # the byte-level sign for a space
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        parts = (texts[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE))
+        return [np.array(e.ids, self.dtype) for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
         """Encode words, each with a space ahead, as one long text and cut the ids where words open."""
         odd = [w for w in words if not w or w[-1].isspace()]
-        rest = [w for w in words if w and not w[-1].isspace()]
+        rest = list(words.difference(odd))
         self.known.update(zip(odd, (x.tobytes() for x in self._plain([" " + w for w in odd])), strict=True))
         for at in range(0, len(rest), 5000):
             part = rest[at : at + 5000]
@@ -61,13 +69,16 @@ class WordEncoder:
         """Ids of each text, as bytes; null is an empty text."""
         split = [None if not t or _RUN.search(t) else t.split(" ") for t in texts]
         if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        self._learn(set().union(*(p[1:] for p in split if p)) - self.known.keys())
+            self.known, self.older = {}, self.known
+        missing = set().union(*(p[1:] for p in split if p)) - self.known.keys()
+        again = missing & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        self._learn(missing - again)
         first = iter(self._plain([p[0] if p else t or "" for p, t in zip(split, texts, strict=True)]))
         return [next(first).tobytes() + b"".join(map(self.known.__getitem__, p[1:] if p else ())) for p in split]
 
 
 @lru_cache(maxsize=1)
-def encoder(json: str) -> WordEncoder:
+def encoder(json: str, escape: bool = False) -> WordEncoder:
     """One encoder per worker process, kept between tasks."""
-    return WordEncoder(json)
+    return WordEncoder(json, escape)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .binary_files import read_files, write_bytes
+from .binary_files import read_files, write_bytes, writer_order
 from .token_ids import encoder
 
 NO_ID = -(1 << 63)
@@ -52,20 +52,21 @@ def unframe(data: bytes | memoryview, at: int) -> tuple[memoryview, int]:
     return payload, end + TAIL
 
 
-def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
+def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int, escape: bool = False) -> None:
     """Encode ``docs`` (doc_id, text) and write them in ascending order of id.
 
     ``tokenizer`` is the content of a tokenizer file; ``end_id`` closes every document.  A
     null text is empty and gives a record with the end id alone; null ids come first.  Rows
-    with the same id are ordered by text.  Other columns are ignored.
+    with the same id are ordered by text.  Other columns are ignored.  With ``escape``, names
+    of special tokens in texts are plain characters instead of those tokens.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc = encoder(tokenizer)
+        enc = encoder(tokenizer, escape)
         end = np.array([end_id], enc.dtype).tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), 400):
+                part = batch.slice(at, 400)
                 ids = part["doc_id"].to_pylist()
                 tokens = enc.encode(part["text"].to_pylist())
                 records = [frame(struct.pack("<q", NO_ID if i is None else i) + t + end) for i, t in zip(ids, tokens, strict=True)]
@@ -102,7 +103,7 @@ def index_records(spark: SparkSession, path: str, width: int = 2) -> DataFrame:
 
 def with_global_start(index: DataFrame) -> DataFrame:
     """Turn ``start`` within a file into ``start`` over all files; one row per file is summed up in order."""
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*writer_order()).rowsBetween(Window.unboundedPreceding, -1)
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("ids")).select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("ahead"))
     return index.join(files, "file").withColumn("start", F.col("start") + F.col("ahead")).drop("ahead")
 
