@@ -1,13 +1,13 @@
 """A hidden Markov language model over words, trained by Baum-Welch.
 
-Latent states emit word classes: every frequent word is a class of its own, other words
-are grouped by their ending, which tells much about language and grammar.  A class emits its
+Latent states emit word classes: the frequent words (twice the square root of the
+vocabulary's size) are classes of their own, other words are grouped by their ending, which tells much about language and grammar.  A class emits its
 words by their smoothed counts.  The likelihood of a text is the forward recursion over its
 classes, scaled at each step, times the shares of its words within their classes.
 
 Words are counted over the whole training corpus.  Documents are kept in blocks with their
 words as numbers, so only the words of a block, not all tokens, are shuffled to meet their
-counts.  Each round of training sums the expected counts of all training texts per task, then
+counts, and only words of several blocks travel back with them.  Each round of training sums the expected counts of all training texts per task, then
 across tasks in two levels; the model itself has a fixed size.
 """
 
@@ -27,10 +27,14 @@ from .staging import Scratch
 from .text import words
 
 STATES = 8
-FREQUENT_WORDS = 2000
+#: Classes of single words, at most; classes are stored in two bytes.
+MOST_FREQUENT_WORDS = 60_000
 ENDINGS = 512
-ROUNDS = 15
-SEGMENT = 256
+#: Training ends after so many rounds, or when a word gains less than this in log likelihood.
+ROUNDS, LEAST_GAIN = 10, 1e-3
+#: Long texts are trained in segments that run side by side.  Each also reads the words around
+#: it, so that its recursions arrive at its borders with the states the text leads to.
+SEGMENT, AROUND = 256, 16
 BLOCK_ROWS = 4000
 END = b"\n"  # the end of a document, counted as a word; no word holds a line break
 CORPUS = "block long, doc_ids array<long>, held_out array<boolean>, sizes array<int>, codes binary, words array<long>, endings array<int>, counts array<int>"
@@ -60,10 +64,12 @@ def encode_corpus(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), "held_out").mapInArrow(encode, CORPUS)
 
 
-def _recursion(classes: np.ndarray, sizes: np.ndarray, model: dict, first: np.ndarray, gather: dict | None = None, starts: np.ndarray | None = None) -> np.ndarray:
+def _recursion(classes: np.ndarray, sizes: np.ndarray, model: dict, first: np.ndarray, gather: dict | None = None, inner: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
     """Log likelihood (natural) of each sequence, given where it begins in ``classes``; with ``gather``, also adds expected counts to it.
 
-    Sequences run side by side, the longest first, so those still going are a prefix.
+    Counts are taken from the ``inner`` part of each sequence, including the step into it; a
+    part that begins at 0 begins its text.  Sequences run side by side, the longest first, so
+    those still going are a prefix.
     """
     order = np.argsort(-sizes, kind="stable")
     first, sizes = first[order], sizes[order]
@@ -72,8 +78,9 @@ def _recursion(classes: np.ndarray, sizes: np.ndarray, model: dict, first: np.nd
     move, emit = model["move"], model["emit"]
     total, kept, scales, seen = np.zeros(len(sizes)), [], [], []
     now = np.broadcast_to(model["start"][:, None], (len(move), len(sizes)))
-    if starts is not None:  # pieces from within a text begin in any state
-        now = np.where(starts[order], now, model["usual"][:, None])
+    if inner is not None:
+        low, high = inner[0][order], inner[1][order]
+        now = np.where(low == 0, now, model["usual"][:, None])  # within a text, any state may come first
     for t, n in enumerate(going):
         at = classes[first[:n] + t].astype(np.intp)
         now = (now if t == 0 else move.T @ now[:, :n]) * np.ascontiguousarray(emit.take(at, axis=0).T)
@@ -85,17 +92,19 @@ def _recursion(classes: np.ndarray, sizes: np.ndarray, model: dict, first: np.nd
             scales.append(scale)
             seen.append(at)
     if gather is not None and kept:
-        after, shares = np.ones((len(move), 0)), []
+        after, shares = np.ones((len(move), 0), emit.dtype), []
         for t in range(len(going) - 1, -1, -1):
             n, done = going[t], after.shape[1]
             if n > done:
-                after = np.concatenate([after, np.ones((len(move), n - done))], axis=1)
-            shares.append(kept[t] * after)
+                after = np.concatenate([after, np.ones((len(move), n - done), emit.dtype)], axis=1)
+            inside = (low[:n] <= t) & (t < high[:n])
+            shares.append(kept[t] * after * inside)
+            gather["likelihood"] += np.log(scales[t]) @ inside
             if t:
                 ahead = np.ascontiguousarray(emit.take(seen[t], axis=0).T) * after / scales[t]
-                gather["move"] += move * (kept[t - 1][:, :n] @ ahead.T)
+                gather["move"] += move * (kept[t - 1][:, :n] @ (ahead * inside).T)
                 after = move @ ahead
-        gather["start"] += shares[-1][:, starts[order]].sum(axis=1)
+        gather["start"] += shares[-1][:, low == 0].sum(axis=1)
         at, share = np.concatenate(seen[::-1]), np.concatenate(shares, axis=1)
         gather["emit"] += np.stack([np.bincount(at, x, minlength=len(emit)) for x in share], axis=1)
     out = np.empty(len(total))
@@ -103,11 +112,14 @@ def _recursion(classes: np.ndarray, sizes: np.ndarray, model: dict, first: np.nd
     return out
 
 
-def _pieces(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut sequences into segments for training: their sizes, and whether a text begins there."""
+def _pieces(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Segments of all texts with the words around them: where they begin, their sizes, and their inner parts."""
     parts = -(-sizes // SEGMENT)
-    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    return np.minimum(SEGMENT, np.repeat(sizes, parts) - number * SEGMENT), number == 0
+    text = np.repeat(np.arange(len(sizes)), parts)
+    at = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * SEGMENT
+    end = np.minimum(at + SEGMENT, sizes[text])
+    low, high = np.maximum(at - AROUND, 0), np.minimum(end + AROUND, sizes[text])
+    return (np.cumsum(sizes) - sizes)[text] + low, high - low, (at - low, end - low)
 
 
 def _summed(counts: DataFrame, size: int, groups: int) -> np.ndarray:
@@ -132,34 +144,36 @@ def train(corpus: DataFrame, class_counts: np.ndarray, states: int = STATES, rou
         "start": np.full(states, 1 / states), "usual": np.full(states, 1 / states), "move": _normalised(np.full((states, states), 0.2 / states) + 0.8 * np.eye(states), 1),
         "emit": _normalised(usual[:, None] * rng.gamma(1.0, size=(c, states)), 0),
     }
-    cuts = np.cumsum([states, states * states])
+    cuts, best = np.cumsum([1, states, states * states]), -math.inf
     groups = max(1, math.isqrt(corpus.rdd.getNumPartitions()))
     for _ in range(rounds):
-        given = model
+        given = {k: x.astype(np.float32) for k, x in model.items()}
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from pyspark import TaskContext
 
-            gather = {"start": np.zeros(states), "move": np.zeros((states, states)), "emit": np.zeros((c, states))}
+            gather = {"likelihood": np.zeros(1), "start": np.zeros(states), "move": np.zeros((states, states)), "emit": np.zeros((c, states))}
             for batch in batches:
                 for held, sizes, codes in zip(batch["held_out"].to_pylist(), batch["sizes"].to_pylist(), batch["classes"].to_pylist(), strict=True):
                     sizes, held = np.array(sizes), np.array(held, bool)
                     classes = np.frombuffer(codes, np.uint16)[np.repeat(~held, sizes)]
-                    lengths, begins = _pieces(classes, sizes[~held])
-                    first = np.cumsum(lengths) - lengths
+                    first, lengths, (low, high) = _pieces(sizes[~held])
                     for at in range(0, len(lengths), 2000):
                         part = slice(at, at + 2000)
-                        _recursion(classes, lengths[part], given, first[part], gather, begins[part])
-            flat = np.concatenate([gather[k].ravel() for k in ("start", "move", "emit")])
+                        _recursion(classes, lengths[part], given, first[part], gather, (low[part], high[part]))
+            flat = np.concatenate([gather[k].ravel() for k in ("likelihood", "start", "move", "emit")])
             yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([flat.tobytes()], pa.binary())], ["task", "v"])
 
-        total = _summed(corpus.select("held_out", "sizes", "classes").mapInArrow(expect, "task long, v binary"), cuts[1] + c * states, groups)
-        start, move, emit = np.split(total, cuts)
+        total = _summed(corpus.select("held_out", "sizes", "classes").mapInArrow(expect, "task long, v binary"), cuts[2] + c * states, groups)
+        likelihood, start, move, emit = np.split(total, cuts)
         emit = emit.reshape(c, states)
         model = {
             "start": _normalised(start + 0.1, 0), "usual": _normalised(emit.sum(axis=0) + 0.1, 0),
             "move": _normalised(move.reshape(states, states) + 0.1, 1), "emit": _normalised(emit + usual[:, None] * 10, 0),
         }
+        if likelihood[0] < best + LEAST_GAIN * class_counts.sum():
+            break
+        best = likelihood[0]
     return model
 
 
@@ -174,11 +188,12 @@ def score_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "hmm")
     raw = scratch.write(encode_corpus(docs.select("doc_id", "text", held_out.alias("held_out"))), "corpus")
     entries = raw.select("block", F.posexplode(F.arrays_zip("words", "endings", "counts")).alias("place", "w")).select("block", "place", "w.*")
-    counted = scratch.write(entries.withColumn("c", F.sum("counts").over(Window.partitionBy("words"))), "counted")
-    vocabulary = counted.groupBy("words").agg(F.first("c").alias("c"), F.first("endings").alias("ending")).where("c > 0")
-    top = vocabulary.orderBy(F.desc("c"), "words").limit(FREQUENT_WORDS).collect()
-    own = {r.words: ENDINGS + 1 + k for k, r in enumerate(top)}
-    n_classes = ENDINGS + 1 + FREQUENT_WORDS
+    same = Window.partitionBy("words")
+    counted = entries.select("block", "place", "words", "endings", F.sum("counts").over(same).alias("c"), F.count("*").over(same).alias("blocks"), F.row_number().over(same.orderBy("block")).alias("k"))
+    counted = scratch.write(counted, "counted")
+    vocabulary = counted.where("k = 1 AND c > 0").select("words", "c", F.col("endings").alias("ending"))
+    top = vocabulary.orderBy(F.desc("c"), "words").limit(min(MOST_FREQUENT_WORDS, 2 * math.isqrt(vocabulary.count()))).collect()
+    n_classes = ENDINGS + 1 + len(top)
     tokens, distinct = np.zeros(n_classes), np.zeros(n_classes)
     for r in vocabulary.groupBy("ending").agg(F.sum("c").alias("n"), F.count("*").alias("v")).collect():  # one row per ending
         tokens[r.ending], distinct[r.ending] = r.n, r.v
@@ -191,21 +206,29 @@ def score_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
     room = np.where(np.arange(n_classes) > ENDINGS, tokens + 1, tokens + distinct + 1)
     base_room = math.log10(train_tokens + train_words + 1)
 
+    frequent = np.array([r.words for r in top], "i8")
+    by_word = np.argsort(frequent)
+
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                codes, sizes = np.frombuffer(row["codes"], np.uint32), np.array(row["sizes"])
-                c = np.array(row["c"], float)
-                kind = np.array([own.get(w, e) for w, e in zip(row["words"], row["endings"], strict=True)], np.uint16)
+            for k in range(len(batch)):
+                row = {c: batch[c][k] for c in batch.schema.names}
+                sizes, words, kind, c, places, found = (np.asarray(row[x].values if row[x].is_valid else [], "i8") for x in ("sizes", "words", "endings", "counts", "places", "c"))
+                codes = np.frombuffer(row["codes"].as_buffer(), np.uint32)
+                c, kind = c.astype(float), kind.astype(np.uint16)  # counts are final for words that no other block has
+                c[places] = found
+                if len(frequent):
+                    at = by_word[np.minimum(np.searchsorted(frequent, words, sorter=by_word), len(frequent) - 1)]
+                    kind = np.where(frequent[at] == words, ENDINGS + 1 + at, kind).astype(np.uint16)
                 firsts = np.cumsum(sizes) - sizes
                 log_c = np.log10(c + 1)
                 per_doc = [np.add.reduceat(x[codes], firsts) for x in ((c > 0).astype("i8"), log_c - base_room, log_c - np.log10(room[kind]))]
-                out = [[row["block"]], [row["doc_ids"]], [row["held_out"]], [row["sizes"]], [kind[codes].tobytes()], *([x] for x in per_doc)]
-                kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.float64())]
-                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(out, kinds, strict=True)], [c.split()[0] for c in READY.split(", ")])
+                kinds = [pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.float64())]
+                out = [*(batch[x].slice(k, 1) for x in ("block", "doc_ids", "held_out", "sizes")), pa.array([kind[codes].tobytes()]), *(pa.array([x], t) for x, t in zip(per_doc, kinds, strict=True))]
+                yield pa.RecordBatch.from_arrays(out, [c.split()[0] for c in READY.split(", ")])
 
-    in_order = counted.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "c"))).alias("c")).select("block", F.col("c.c").alias("c"))
-    ready = scratch.write(raw.drop("counts").join(in_order, "block").mapInArrow(classify, READY), "ready")
+    shared = counted.where("blocks > 1").groupBy("block").agg(F.collect_list(F.struct("place", "c")).alias("s")).select("block", F.col("s.place").alias("places"), F.col("s.c").alias("c"))
+    ready = scratch.write(raw.join(shared, "block", "left").mapInArrow(classify, READY), "ready")
     scratch.drop("corpus", "counted")
     model = train(ready, tokens)
 
