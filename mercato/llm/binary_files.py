@@ -18,9 +18,14 @@ def write_bytes(rows: DataFrame, column: str, last: str, path: str) -> None:
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Name and content of each file; names sort in the order of the writer's partitions."""
+    """Name and content of each file."""
     return spark.read.format("binaryFile").load(path).select(file_name(F.col("path")).alias("file"), "content")
 
 
 def file_name(path: Column) -> Column:
     return F.element_at(F.split(path, "/"), -1)
+
+
+def writer_order(file: str = "file") -> list[Column]:
+    """Sort columns that put files in the order of the writer's partitions, whose numbers grow beyond their padding."""
+    return [F.regexp_extract(file, r"part-(\d+)", 1).cast("long"), F.col(file)]

@@ -97,6 +97,10 @@ def format_windows(
         ))).alias("turns"),
         F.max("system").alias("system"),
     )
+    # A part also gets the end of the one before, as its first window repeats history like any other.
+    ahead = F.transform(F.lag("turns").over(Window.partitionBy("conv_id").orderBy("part")), lambda t: t.withField("place", t["place"] - TURNS_PER_PART))
+    recent = F.filter(ahead, lambda t: F.col("turns")[0]["before"] - t["before"] <= history)
+    parts = parts.withColumn("earlier", F.coalesce(recent, F.array().cast(parts.schema["turns"].dataType)))
     system_tokens = F.coalesce(F.col("system.tokens"), F.lit(0))
     starts = parts.withColumn("starts", _span_starts(F.col("turns"), F.lit(budget - history) - system_tokens))
 
@@ -104,8 +108,8 @@ def format_windows(
         stop = F.coalesce(F.try_element_at("starts", (k + 2).cast("int")), F.size("turns") + 1)
         opening = F.element_at("turns", start)["before"]
         # The system turn leads every window, so the history doesn't repeat it.
-        least = F.when((F.col("part") == 0) & F.col("system").isNotNull(), 2).otherwise(1)
-        again = F.filter("turns", lambda t: (t["place"] < start) & (t["place"] >= least) & (opening - t["before"] <= history))
+        least = F.when(F.col("system").isNotNull(), 2).otherwise(1) - F.col("part") * TURNS_PER_PART
+        again = F.filter(F.concat("earlier", "turns"), lambda t: (t["place"] < start) & (t["place"] >= least) & (opening - t["before"] <= history))
         return F.struct(
             start.alias("start"), again.alias("again"), F.slice("turns", start, stop - start).alias("new"),
             F.when((F.col("part") > 0) | (start > 1), F.col("system")).alias("system"),

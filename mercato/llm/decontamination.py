@@ -24,8 +24,9 @@ from .text import words
 
 Q = 8
 EDIT_SHARE = 0.1
-#: Longer items are cut into overlapping passages of this length, so a copied part is found, too.
-PASSAGE = 160
+#: Longer items are cut into overlapping passages of this length.  They begin so close together
+#: that a copied part of this length is found wherever it begins.
+PASSAGE, STEP = 160, 20
 BLOCK_CHARS = 4_000_000
 TABLE_BITS = 22
 GAP = np.uint32(0xFFFFFFFF)  # between texts; equals no character
@@ -52,7 +53,7 @@ class Passages:
         for item_id, text in items:
             chars = normalise(text)
             if len(chars) >= Q:  # shorter ones can't be told from chance
-                for at in [*range(0, max(1, len(chars) - PASSAGE), PASSAGE // 2), max(0, len(chars) - PASSAGE)]:
+                for at in [*range(0, max(1, len(chars) - PASSAGE), STEP), max(0, len(chars) - PASSAGE)]:
                     self.items.append(item_id)
                     self.chars.append(chars[at : at + PASSAGE])
         sizes = np.array([len(c) for c in self.chars], "i8")
@@ -149,6 +150,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_C
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    """``docs`` without the documents that hold a benchmark passage.
+
+    Rows are told apart by id and text, so clean rows stay whatever their ids.  All columns are kept.
+    """
+    key = F.xxhash64("doc_id", "text")
+    leaked = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), key.alias("key"))
+    return rows.join(leaked, "key", "left_anti").select("row.*")

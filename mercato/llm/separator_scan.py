@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .binary_files import read_files
+from .binary_files import read_files, writer_order
 from .staging import Scratch
 
 BLOCK_BYTES = 1 << 20
@@ -23,7 +23,7 @@ BLOCKS = "file string, block int, n_ids long, ends array<int>"
 
 
 def scan_documents(spark: SparkSession, path: str, end_id: int, dtype: str = "<u2", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Documents of the token files under ``path``, in the order of file names.
+    """Documents of the token files under ``path``, in the order of the partitions that wrote them.
 
     Returns doc_no (from 0), start (ids before the document over all files), n_tokens
     (without the end id) and ended.  Two end ids in a row enclose a document of no tokens.
@@ -62,7 +62,7 @@ def scan_documents(spark: SparkSession, path: str, end_id: int, dtype: str = "<u
         F.sum("n_ids").alias("file_ids"), F.sum("n_docs").alias("file_docs"), F.max(F.col("ids_before") + F.col("last")).alias("file_last")
     )
     # One row per file: the second level of the scan.
-    ahead = scan(files, Window.orderBy("file").rowsBetween(*until), "file_ids", "file_docs", "file_last").select(
+    ahead = scan(files, Window.orderBy(*writer_order()).rowsBetween(*until), "file_ids", "file_docs", "file_last").select(
         "file", F.col("ids_before").alias("ids_ahead"), F.col("docs_before").alias("docs_ahead"), F.col("open_from").alias("open_ahead")
     )
     placed = in_file.join(ahead, "file").select(

@@ -161,13 +161,13 @@ def fit_chain(labelled: DataFrame, kinds: Sequence[str] = KINDS, most_rows: int
     return Chain(categories, places, weights, links, constants)
 
 
-def score_texts(docs: DataFrame, chain: Chain) -> DataFrame:
-    """Add the probability of each category to ``docs``, as columns ``p_<category>``.
+def score_texts(docs: DataFrame, chain: Chain, prefix: str = "p_") -> DataFrame:
+    """Add the probability of each category to ``docs``, as columns of the prefix and the category.
 
     Null and empty texts get the constant part of the models.  Other columns stay; one that
     has the name of a new column is replaced.
     """
-    new = [f"p_{c}" for c in chain.categories]
+    new = [prefix + c for c in chain.categories]
     kept = [c for c in docs.columns if c not in new]
     schema = docs.select(*(F.col(f"`{c}`") for c in kept), *(F.lit(0.0).alias(c) for c in new)).schema
 
@@ -188,6 +188,15 @@ def label_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "text", "toxic")
 
 
-def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, prefix: str = "p_") -> DataFrame:
     """``docs`` with a probability per kind and for ``toxic``, from a chain fitted on their labels."""
-    return score_texts(docs, fit_chain(label_documents(docs, labels)))
+    return score_texts(docs, fit_chain(label_documents(docs, labels)), prefix)
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that the chain calls toxic.  All columns are kept."""
+    prefix = "p_"
+    while any(c.lower().startswith(prefix) for c in docs.columns):
+        prefix = "_" + prefix
+    scored = classify(docs, labels, prefix)
+    return scored.where(F.col(f"{prefix}toxic") < THRESHOLD).select(*(F.col(f"`{c}`") for c in docs.columns))
