@@ -8,7 +8,6 @@ every stage's result under the session's checkpoint folder, so a failed run lose
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mercato.llm import decontamination, mixing, ngram_join, token_records, toxicity
 from mercato.llm.staging import Scratch
@@ -20,8 +19,7 @@ END_ID = 50256  # <|endoftext|>
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier chain doesn't call toxic."""
-    scored = toxicity.classify(docs, read_table(spark, folder, "labels"))
-    return scored.where(F.col("p_toxic") < toxicity.THRESHOLD).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return toxicity.drop_toxic(docs, read_table(spark, folder, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Index of the token records written for the documents."""
     files = Scratch(spark, "corpus-tokens")
-    token_records.write_records(docs, files.path("records"), tokenizer_json(), END_ID)
+    token_records.write_records(docs, files.path("records"), tokenizer_json(), END_ID, escape=True)
     return token_records.with_global_start(files.write(token_records.index_records(spark, f"{files.root}/records"), "index"))
 
 
