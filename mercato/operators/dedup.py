@@ -27,3 +27,17 @@ def smallest_row_per_key(df: DataFrame, keys: Sequence[str], attrs: Sequence[str
         return df.select(*keys).distinct()
     best = F.min(F.struct(*[F.col(c) for c in attrs])).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in attrs])
+
+
+def latest_row_per_key(df: DataFrame, key: str, times: Sequence[str]) -> DataFrame:
+    """For each key, the row with the latest of its ``times``; of equally late ones, the smallest row.
+
+    A row without any time is the earliest.  Times are zoneless timestamps.  Columns keep
+    their order.
+    """
+    since = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {})"
+    latest = F.greatest(*times) if len(times) > 1 else F.col(times[0])
+    age = F.coalesce(-F.expr(since.format("_latest")), F.lit((1 << 63) - 1))
+    row = F.struct(*[F.col(c) for c in df.columns])
+    best = df.withColumn("_latest", latest).groupBy(key).agg(F.min(F.struct(age.alias("age"), row.alias("row"))).alias("_best"))
+    return best.select("_best.row.*")

@@ -61,6 +61,15 @@ MERCHANTS = _struct(
     ("seller_state", _S),
 )
 
+ORDER_REVIEWS = _struct(
+    ("review_id", _S),
+    ("order_id", _S),
+    ("review_score", _I),
+    ("review_comment", _S),
+    ("review_created_at", _TS),
+    ("review_answered_at", _TS),
+)
+
 CATEGORY_NAMES = _struct(
     ("product_category_name", _S),
     ("product_category_name_english", _S),

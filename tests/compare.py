@@ -16,6 +16,8 @@ TABLES = (
     "products",
     "merchants",
     "category_names",
+    "order_payments",
+    "order_reviews",
 )
 
 
