@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CUTOFF = dt.date(2018, 5, 7)
@@ -34,48 +34,44 @@ def weekly_revenue(lines: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
     )
 
 
-def weekly_revenue_forecast(
-    lines: DataFrame, cutoff: dt.date = CUTOFF, horizon: int = 8, window: int = 8
-) -> DataFrame:
+def _decayed(weeks: DataFrame, value: str, first: dt.date, decay: float) -> tuple[Column, Column]:
+    """Weighted sum of weekly values, and the sum of all weeks' weights up to the earliest week of ``weeks``.
+
+    Week ``i`` before ``first`` weighs ``decay ** (i - 1)``.  All weeks count, the recent ones most.
+    """
+    age = (F.datediff(F.lit(first), F.col("week_start")) / 7).cast("int")
+    earliest = weeks.agg(F.max(age)).first()[0] or 1
+    return F.sum(F.pow(F.lit(decay), age - 1) * F.col(value)), F.lit(sum(decay**i for i in range(earliest)))
+
+
+def weekly_revenue_forecast(lines: DataFrame, cutoff: dt.date = CUTOFF, horizon: int = 8, decay: float = 0.85) -> DataFrame:
     """Forecast revenue for the ``horizon`` weeks from ``cutoff``'s week.
 
-    The level is the mean of the last ``window`` complete weeks before the cut-off,
+    The level is an exponentially weighted mean of all complete weeks before the cut-off,
     which follows a plateau without carrying a past growth spurt forward.
     """
     first = _monday(cutoff)
-    recent_start = first - dt.timedelta(days=7 * window)
-    recent = weekly_revenue(lines, cutoff).where(F.col("week_start") >= F.lit(recent_start))
-    level = recent.agg((F.sum("revenue") / F.lit(window)).alias("forecast"))
+    weeks = weekly_revenue(lines, cutoff)
+    total, weights = _decayed(weeks, "revenue", first, decay)
     starts = F.sequence(F.lit(first), F.lit(first + dt.timedelta(days=7 * (horizon - 1))), F.expr("INTERVAL 7 DAYS"))
-    return level.select(F.explode(starts).alias("week_start"), "forecast").orderBy("week_start")
+    return weeks.agg((total / weights).alias("forecast")).select(F.explode(starts).alias("week_start"), "forecast").orderBy("week_start")
 
 
-def category_demand_forecast(
-    lines: DataFrame, products: DataFrame, cutoff: dt.date = CUTOFF, window: int = 8, decay: float = 0.7
-) -> DataFrame:
-    """Next week's units per category, an exponentially weighted mean of the last weeks.
+def category_demand_forecast(lines: DataFrame, products: DataFrame, cutoff: dt.date = CUTOFF, decay: float = 0.7) -> DataFrame:
+    """Next week's units per category ever sold, an exponentially weighted mean of all weeks before.
 
-    Week ``i`` back (1 = the last complete week) weighs ``decay ** (i - 1)``; a week
-    without sales counts as 0, so the denominator is the sum of all weights.
+    A week without sales counts as 0.  Lines are summed up per product and week before they
+    meet the products, so a bestseller is no hot key.
     """
     first = _monday(cutoff)
-    start = first - dt.timedelta(days=7 * window)
     week = F.date_trunc("week", F.col("day")).cast("date")
-    per = (
-        lines.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(first)))
-        .join(products.select(F.col("product_key").alias("product_id"), "category_name"), "product_id")
-        .groupBy("category_name", week.alias("week_start"))
-        .agg(F.count(F.lit(1)).alias("units"))
-    )
-    age = (F.datediff(F.lit(first), F.col("week_start")) / 7).cast("int")
-    weight = F.pow(F.lit(decay), age - 1)
-    total_weight = sum(decay**i for i in range(window))
-    return per.groupBy("category_name").agg(
-        (F.sum(weight * F.col("units")) / F.lit(total_weight)).alias("forecast_units"),
-        F.sum(F.when(age == 1, F.col("units")).otherwise(0)).cast("long").alias("last_week_units"),
-    ).select(F.lit(first).alias("week_start"), "category_name", "forecast_units", "last_week_units").orderBy(
-        F.col("forecast_units").desc(), F.col("category_name").asc_nulls_last()
-    )
+    sold = lines.where(F.col("day") < F.lit(first)).groupBy("product_id", week.alias("week_start")).agg(F.count(F.lit(1)).alias("units"))
+    per = sold.join(products.select(F.col("product_key").alias("product_id"), "category_name"), "product_id")
+    total, weights = _decayed(sold, "units", first, decay)
+    last_week = F.sum(F.when(F.col("week_start") == F.lit(first - dt.timedelta(days=7)), F.col("units")).otherwise(0))
+    return per.groupBy("category_name").agg((total / weights).alias("forecast_units"), last_week.cast("long").alias("last_week_units")).select(
+        F.lit(first).alias("week_start"), "category_name", "forecast_units", "last_week_units"
+    ).orderBy(F.col("forecast_units").desc(), F.col("category_name").asc_nulls_last())
 
 
 def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:

@@ -153,8 +153,9 @@ FROM s GROUP BY 1, 2, 3, 4, 5 ORDER BY days_pending DESC, order_id"""
 
 
 def _window_categories(fact: DataFrame, products: DataFrame, as_of, days) -> DataFrame:
-    rows = window_rows(fact, as_of, days).select("product_key", "quantity", "revenue")
-    joined = rows.join(products.select("product_key", "category_name"), "product_key")
+    # Summed up per product first: a bestseller is one row when it meets its category.
+    sold = window_rows(fact, as_of, days).groupBy("product_key").agg(F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
+    joined = sold.join(products.select("product_key", "category_name"), "product_key")
     return joined.groupBy("category_name").agg(
         F.sum("quantity").cast("long").alias("units_sold_this_week"),
         F.sum("revenue").cast("decimal(20,2)").alias("revenue_this_week"),

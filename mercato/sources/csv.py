@@ -20,6 +20,7 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,6 +75,7 @@ def _reader(spark: SparkSession, path: str, multiline: bool | None, mode: str =
         escape='"',
         multiLine=multiline,
         mode=mode,
+        columnPruning=False,  # a record is checked in all its fields, whichever are read
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         encoding="UTF-8",
@@ -186,10 +188,13 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, multili
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file; a file that can't be read is an error."""
     try:
-        return spark.read.format("binaryFile").load(path).select("length").limit(1).count() > 0
-    except Exception:
-        return False
+        return not spark.read.format("binaryFile").load(path).select("length").isEmpty()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def csv_typed_ingest(

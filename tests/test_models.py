@@ -6,7 +6,7 @@ import pytest
 from compare import data_dir, duck
 
 from mercato.jobs import models
-from mercato.plans.sqlref import LINES_CTE, with_ctes
+from mercato.plans.sqlref import DIM_PRODUCT_CTE, LINES_CTE, with_ctes
 
 OUTCOMES_SQL = """
 SELECT order_id,
@@ -81,12 +81,13 @@ def test_segments_and_demand(spark):
     seg = models.customer_segments_kmeans(spark, folder)
     assert seg.select("segment").distinct().count() == 4
     demand = models.category_demand_forecast(spark, folder).collect()
-    assert demand and all(r.forecast_units >= 0 for r in demand)
+    assert all(r.forecast_units > 0 for r in demand)
+    sold = duck(folder).execute(with_ctes(LINES_CTE, DIM_PRODUCT_CTE) + """SELECT DISTINCT p.category_name
+        FROM lines l JOIN dim_product p ON l.product_id = p.product_key WHERE l.day < DATE '2018-05-07'""").fetchall()
+    assert {r.category_name for r in demand} == {c for (c,) in sold}
 
 
 def test_category_demand_forecast_on_held_out_week(spark, sf01):
-    from mercato.plans.sqlref import DIM_PRODUCT_CTE
-
     got = {r.category_name: r.forecast_units for r in models.category_demand_forecast(spark, sf01).collect()}
     actual = dict(
         duck(sf01)
