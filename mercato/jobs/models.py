@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..ml import delivery, forecast
+from ..ml import complaints, delivery, forecast
 from ..plans import customers, star
 from ..sources.parquet import read_table
 
@@ -49,3 +49,7 @@ def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     rfm = customers.customer_rfm(_lines(spark, folder), star.dim_customer(_t(spark, folder, "shoppers")), AS_OF)
     return forecast.customer_segments(rfm)
+
+
+def complaint_model(spark: SparkSession, folder: str) -> DataFrame:
+    return complaints.complaint_model(_t(spark, folder, "order_reviews"))

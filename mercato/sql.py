@@ -6,7 +6,8 @@ import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -110,6 +111,35 @@ def batch_summary(spark: SparkSession, results: list[StatementResult]) -> DataFr
     )
 
 
+def run_script(spark: SparkSession, statements: Iterable[str], on_error: str = "continue") -> DataFrame:
+    """Run statements one after the other and log how each went.
+
+    Every result is computed in full before the next statement starts, so a failure that only
+    shows on the data counts, too.  After a failure, 'continue' goes on and 'stop' skips the
+    rest.  Returns position (from 1), outcome ('done', 'failed' or 'skipped'), row_count (null
+    for statements without a result) and message.
+    """
+    if on_error not in ("continue", "stop"):
+        raise ValueError("on_error must be 'continue' or 'stop'")
+    log_rows: list[tuple] = []
+    for position, statement in enumerate(statements, 1):
+        if on_error == "stop" and any(outcome == "failed" for _, outcome, *_ in log_rows):
+            log_rows.append((position, "skipped", None, None))
+            continue
+        try:
+            result, rows = spark.sql(statement), None
+            if result.columns:
+                seen = Observation()
+                result.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+                rows = seen.get["rows"]
+            log_rows.append((position, "done", rows, None))
+        except Exception as exc:  # whatever is wrong with a statement belongs in the log
+            message = str(exc).strip().splitlines()[0]
+            log.warning("statement %d failed: %s", position, message)
+            log_rows.append((position, "failed", None, message))
+    return spark.createDataFrame(log_rows, "position int, outcome string, row_count long, message string")
+
+
 def sql_script(spark: SparkSession, script: str) -> DataFrame:
     """Run a whole script as one Spark SQL compound statement (``BEGIN ... END``).
 

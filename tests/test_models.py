@@ -4,9 +4,13 @@ import datetime as dt
 
 import pytest
 from compare import data_dir, duck
+from pyspark.sql import functions as F
 
 from mercato.jobs import models
+from mercato.ml.complaints import complaint_model
+from mercato.plans.reviews import current_reviews
 from mercato.plans.sqlref import DIM_PRODUCT_CTE, LINES_CTE, with_ctes
+from mercato.sources.parquet import read_table
 
 OUTCOMES_SQL = """
 SELECT order_id,
@@ -102,3 +106,23 @@ def test_category_demand_forecast_on_held_out_week(spark, sf01):
     assert busy
     errors = [abs(got.get(c, 0.0) - actual[c]) / actual[c] for c in busy]
     assert sum(errors) / len(errors) <= 0.35
+
+
+def test_complaints_are_recognised_by_their_text(spark, sf01):
+    reviews = read_table(spark, sf01, "order_reviews")
+    found = {r.review_id: r.complaint_probability for r in models.complaint_model(spark, sf01).collect()}
+    new = {r.review_id: r.review_score <= 2 for r in current_reviews(reviews).where("review_comment IS NOT NULL AND review_created_at >= '2018-01-01'").collect()}
+    assert found.keys() == new.keys() and all(0 <= p <= 1 for p in found.values())
+    ranked = [new[i] for i in sorted(found, key=found.get)]
+    good, above = 0, 0
+    for complaint in ranked:
+        good += not complaint
+        above += good * complaint
+    assert above / (sum(ranked) * good) >= 0.85  # area under the ROC curve
+    # Case and accents don't matter, however they are written.
+    rows = [("a", "Péssimo, NÃO chegou"), ("b", "pe\u0301ssimo, não chegou"), ("c", "Pessimo, nao chegou")]
+    late = spark.createDataFrame([(i, "o", 5, t) for i, t in rows], "review_id string, order_id string, review_score int, review_comment string")
+    days = [F.lit("2018-02-01 00:00:00").cast("timestamp_ntz").alias(c) for c in ("review_created_at", "review_answered_at")]
+    scored = complaint_model(reviews.where("review_created_at < '2018-01-01'").union(late.select("*", *days)))
+    assert len({r.complaint_probability for r in scored.collect()}) == 1
+    assert {r.complaint_probability for r in complaint_model(late.select("*", *days)).collect()} == {0.5}
