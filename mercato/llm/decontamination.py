@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .text import words
+from .workers import give_back_memory
 
 Q = 8
 EDIT_SHARE = 0.1
@@ -139,6 +140,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_C
                     columns = zip(*rows, strict=True) if rows else [[]] * 4
                     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
                     yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "item_id", "edits", "passage_chars"])
+            del passages
+            give_back_memory()
 
         return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, FOUND)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from .staging import Scratch
 from .text import words
+from .workers import give_back_memory
 
 STATES = 8
 #: Classes of single words, at most; classes are stored in two bytes.
@@ -35,7 +37,7 @@ ROUNDS, LEAST_GAIN = 10, 1e-3
 #: Long texts are trained in segments that run side by side.  Each also reads the words around
 #: it, so that its recursions arrive at its borders with the states the text leads to.
 SEGMENT, AROUND = 256, 16
-BLOCK_ROWS = 4000
+BLOCK_ROWS = 2000
 END = b"\n"  # the end of a document, counted as a word; no word holds a line break
 CORPUS = "block long, doc_ids array<long>, held_out array<boolean>, sizes array<int>, codes binary, words array<long>, endings array<int>, counts array<int>"
 
@@ -47,10 +49,14 @@ def encode_corpus(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), BLOCK_ROWS):
                 part = batch.slice(at, BLOCK_ROWS)
-                texts = [[*words(t), END] for t in part["text"].to_pylist()]
                 place: dict[bytes, int] = {}
-                codes = np.array([place.setdefault(w, len(place)) for t in texts for w in t], np.uint32)
-                sizes, held = np.array([len(t) for t in texts], "i4"), np.array(part["held_out"].to_pylist(), bool)
+                found = array("I")
+                ends = []
+                for text in part["text"]:
+                    found.extend(place.setdefault(w, len(place)) for w in (*words(text.as_py()), END))
+                    ends.append(len(found))
+                codes = np.array(found, np.uint32)
+                sizes, held = np.diff(ends, prepend=0).astype("i4"), np.array(part["held_out"].to_pylist(), bool)
                 counts = np.bincount(codes[np.repeat(~held, sizes)], minlength=len(place))
                 hashes = np.fromiter(map(xxh3_64_intdigest, place), np.uint64, len(place)).view("i8")
                 endings = [ENDINGS if w == END else zlib.crc32(w.rstrip(b".,;:!?")[-3:]) % ENDINGS for w in place]
@@ -60,6 +66,8 @@ def encode_corpus(docs: DataFrame) -> DataFrame:
                 row = [block, ids, held.tolist(), sizes, codes.tobytes(), hashes, endings, counts.astype("i4")]
                 kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
                 yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], [c.split()[0] for c in CORPUS.split(", ")])
+                del place, found, codes, counts, hashes, endings, row
+                give_back_memory()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), "held_out").mapInArrow(encode, CORPUS)
 
@@ -161,6 +169,7 @@ def train(corpus: DataFrame, class_counts: np.ndarray, states: int = STATES, rou
                     for at in range(0, len(lengths), 2000):
                         part = slice(at, at + 2000)
                         _recursion(classes, lengths[part], given, first[part], gather, (low[part], high[part]))
+            give_back_memory()
             flat = np.concatenate([gather[k].ravel() for k in ("likelihood", "start", "move", "emit")])
             yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([flat.tobytes()], pa.binary())], ["task", "v"])
 
@@ -226,6 +235,7 @@ def score_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
                 kinds = [pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.float64())]
                 out = [*(batch[x].slice(k, 1) for x in ("block", "doc_ids", "held_out", "sizes")), pa.array([kind[codes].tobytes()]), *(pa.array([x], t) for x, t in zip(per_doc, kinds, strict=True))]
                 yield pa.RecordBatch.from_arrays(out, [c.split()[0] for c in READY.split(", ")])
+                give_back_memory()
 
     shared = counted.where("blocks > 1").groupBy("block").agg(F.collect_list(F.struct("place", "c")).alias("s")).select("block", F.col("s.place").alias("places"), F.col("s.c").alias("c"))
     ready = scratch.write(raw.join(shared, "block", "left").mapInArrow(classify, READY), "ready")

@@ -32,6 +32,7 @@ from ..operators.joins import hot_key_join, hot_keys
 from .components import merge_labels
 from .staging import Scratch
 from .text import words
+from .workers import give_back_memory
 
 WORDS = 5
 PERCENT = 75
@@ -179,6 +180,8 @@ def _linkable(docs: DataFrame, n: int, percent: int, fragments: int, common: np.
                     sets, held, turn = {}, 0, 0
         if sets:
             yield from flush(sets, turn)
+        sets = {}
+        give_back_memory()
 
     def count(table: pa.Table) -> pa.Table:
         grams, nodes, sizes, _ = _unpacked(table)

@@ -12,6 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 
+from .workers import give_back_memory
+
 #: Words that a worker process remembers since it last made room; those of the time before are kept, too.
 WORDS_KEPT = 180_000
 #: Texts for which the tokenizer's own, much larger results are held at a time.
@@ -33,7 +35,7 @@ class WordEncoder:
     holds such an id.
     """
 
-    def __init__(self, json: str, escape: bool):
+    def __init__(self, json: str, escape: bool, words_kept: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
@@ -44,6 +46,7 @@ class WordEncoder:
         self.opens_word = np.zeros(size, bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.opens_word[i] = token.startswith("Ġ")  # the byte-level sign for a space
+        self.words_kept = words_kept
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -68,7 +71,7 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, as bytes; null is an empty text."""
         split = [None if not t or _RUN.search(t) else t.split(" ") for t in texts]
-        if len(self.known) > WORDS_KEPT:
+        if len(self.known) > self.words_kept:
             self.known, self.older = {}, self.known
         missing = set().union(*(p[1:] for p in split if p)) - self.known.keys()
         again = missing & self.older.keys()
@@ -79,6 +82,7 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(json: str, escape: bool = False) -> WordEncoder:
+def encoder(json: str, escape: bool = False, words_kept: int = WORDS_KEPT) -> WordEncoder:
     """One encoder per worker process, kept between tasks."""
-    return WordEncoder(json, escape)
+    give_back_memory()
+    return WordEncoder(json, escape, words_kept)

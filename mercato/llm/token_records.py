@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .binary_files import read_files, write_bytes, writer_order
-from .token_ids import encoder
+from .token_ids import WORDS_KEPT, encoder
+from .workers import give_back_memory
 
 NO_ID = -(1 << 63)
 HEAD, TAIL = 12, 5
@@ -52,17 +53,18 @@ def unframe(data: bytes | memoryview, at: int) -> tuple[memoryview, int]:
     return payload, end + TAIL
 
 
-def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int, escape: bool = False) -> None:
+def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int, escape: bool = False, words_kept: int = WORDS_KEPT) -> None:
     """Encode ``docs`` (doc_id, text) and write them in ascending order of id.
 
     ``tokenizer`` is the content of a tokenizer file; ``end_id`` closes every document.  A
     null text is empty and gives a record with the end id alone; null ids come first.  Rows
     with the same id are ordered by text.  Other columns are ignored.  With ``escape``, names
-    of special tokens in texts are plain characters instead of those tokens.
+    of special tokens in texts are plain characters instead of those tokens.  ``words_kept``
+    trades memory of the workers for speed.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc = encoder(tokenizer, escape)
+        enc = encoder(tokenizer, escape, words_kept)
         end = np.array([end_id], enc.dtype).tobytes()
         for batch in batches:
             for at in range(0, len(batch), 400):
@@ -71,6 +73,7 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int, escap
                 tokens = enc.encode(part["text"].to_pylist())
                 records = [frame(struct.pack("<q", NO_ID if i is None else i) + t + end) for i, t in zip(ids, tokens, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
+            give_back_memory()
 
     # Texts are shuffled rather than token ids: the ranges then need one encoding, not two.
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
