@@ -33,7 +33,7 @@ STATES = 8
 MOST_FREQUENT_WORDS = 60_000
 ENDINGS = 512
 #: Training ends after so many rounds, or when a word gains less than this in log likelihood.
-ROUNDS, LEAST_GAIN = 10, 1e-3
+ROUNDS, LEAST_GAIN = 7, 1e-3
 #: Long texts are trained in segments that run side by side.  Each also reads the words around
 #: it, so that its recursions arrive at its borders with the states the text leads to.
 SEGMENT, AROUND = 256, 16
@@ -199,9 +199,11 @@ def score_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
     entries = raw.select("block", F.posexplode(F.arrays_zip("words", "endings", "counts")).alias("place", "w")).select("block", "place", "w.*")
     same = Window.partitionBy("words")
     counted = entries.select("block", "place", "words", "endings", F.sum("counts").over(same).alias("c"), F.count("*").over(same).alias("blocks"), F.row_number().over(same.orderBy("block")).alias("k"))
-    counted = scratch.write(counted, "counted")
+    # Words seen once never get a class of their own, and words of one block have nowhere to return to.
+    kept = {"words": "c > 1", "block": "blocks > 1", "place": "blocks > 1"}
+    counted = scratch.write(counted.withColumns({c: F.when(F.expr(test), F.col(c)) for c, test in kept.items()}), "counted")
     vocabulary = counted.where("k = 1 AND c > 0").select("words", "c", F.col("endings").alias("ending"))
-    top = vocabulary.orderBy(F.desc("c"), "words").limit(min(MOST_FREQUENT_WORDS, 2 * math.isqrt(vocabulary.count()))).collect()
+    top = vocabulary.where("words IS NOT NULL").orderBy(F.desc("c"), "words").limit(min(MOST_FREQUENT_WORDS, 2 * math.isqrt(vocabulary.count()))).collect()
     n_classes = ENDINGS + 1 + len(top)
     tokens, distinct = np.zeros(n_classes), np.zeros(n_classes)
     for r in vocabulary.groupBy("ending").agg(F.sum("c").alias("n"), F.count("*").alias("v")).collect():  # one row per ending
