@@ -37,7 +37,7 @@ ROUNDS, LEAST_GAIN = 7, 1e-3
 #: Long texts are trained in segments that run side by side.  Each also reads the words around
 #: it, so that its recursions arrive at its borders with the states the text leads to.
 SEGMENT, AROUND = 256, 16
-BLOCK_ROWS = 2000
+BLOCK_ROWS = 2600
 END = b"\n"  # the end of a document, counted as a word; no word holds a line break
 CORPUS = "block long, doc_ids array<long>, held_out array<boolean>, sizes array<int>, codes binary, words array<long>, endings array<int>, counts array<int>"
 
