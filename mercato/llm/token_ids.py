@@ -86,3 +86,10 @@ def encoder(json: str, escape: bool = False, words_kept: int = WORDS_KEPT) -> Wo
     """One encoder per worker process, kept between tasks."""
     give_back_memory()
     return WordEncoder(json, escape, words_kept)
+
+
+def forget_encoder() -> None:
+    """Free the encoder that an earlier task left in this worker process."""
+    if encoder.cache_info().currsize:
+        encoder.cache_clear()
+        give_back_memory()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .binary_files import read_files, write_bytes, writer_order
-from .token_ids import WORDS_KEPT, encoder
+from .token_ids import WORDS_KEPT, encoder, forget_encoder
 from .workers import give_back_memory
 
 NO_ID = -(1 << 63)
@@ -87,6 +87,7 @@ def index_records(spark: SparkSession, path: str, width: int = 2) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoder()
         for batch in batches:
             for file, content in zip(batch["file"].to_pylist(), batch["content"], strict=True):
                 rows, data, at, start = [], content.as_buffer(), 0, 0
