@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mercato.jobs import operations as jobs
 from mercato.operators.dedup import latest_row_per_key
 from mercato.operators.running import running_totals
-from mercato.plans import addresses, orders, revenue
+from mercato.plans import addresses, audit, backlog, drivers, orders, payments, privacy, revenue, sellers
 from mercato.session import scratch_path
 from mercato.sources.parquet import read_table
 
@@ -20,6 +20,16 @@ CASES = [
     ("product_abc_classes", jobs.product_abc_classes, revenue.PRODUCT_CLASSES_SQL),
     ("revenue_alerts", jobs.revenue_alerts, revenue.REVENUE_ALERTS_SQL),
     ("instalment_receivables", jobs.instalment_receivables, revenue.RECEIVABLES_SQL),
+    ("payment_reconciliation", jobs.payment_reconciliation, payments.RECONCILIATION_SQL),
+    ("payment_mix", jobs.payment_mix, payments.PAYMENT_MIX_SQL),
+    ("instalment_report", jobs.instalment_report, payments.INSTALMENT_REPORT_SQL),
+    ("payment_allocation", jobs.payment_allocation, payments.ALLOCATION_SQL),
+    ("seller_scorecard", jobs.seller_scorecard, sellers.SELLER_SCORECARD_SQL),
+    ("review_score_by_delay", jobs.review_score_by_delay, sellers.SCORE_BY_DELAY_SQL),
+    ("fact_load_audit", jobs.fact_load_audit, audit.FACT_LOAD_AUDIT_SQL),
+    ("daily_order_backlog", jobs.daily_order_backlog, backlog.ORDER_BACKLOG_SQL),
+    ("revenue_change_drivers", jobs.revenue_change_drivers, drivers.REVENUE_DRIVERS_SQL),
+    ("inactive_buyer_erasure", jobs.inactive_buyer_erasure, privacy.ERASED_BUYERS_SQL),
 ]
 
 
@@ -88,3 +98,48 @@ def test_fact_updates_touch_changed_months_and_survive_a_stop(spark, monkeypatch
     assert updates.apply(export) == [] and updates.finish() == 0
     assert updates.apply(export.where("order_id = 'a'").withColumn("order_status", F.lit("canceled"))) == [202001]
     assert stored() == want - {(20200105, None, "a", "shipped")} | {(20200105, None, "a", "canceled")}
+
+
+def test_allocation_adds_up_to_the_cent(spark):
+    items = spark.createDataFrame([("a", k, f"p{k}", "s", "1.00", None) for k in (1, 2, 3)] + [("free", 1, "p", "s", "0.00", "0.00")], "order_id string, order_item_id int, product_id string, seller_id string, price string, freight_value string")
+    items = items.withColumns({c: F.col(c).cast("decimal(10,2)") for c in ("price", "freight_value")})
+    paid = spark.createDataFrame([("a", 1, "card", "1.00"), ("a", 1, "card", "1.00"), ("a", 2, "voucher", "0.02"), ("free", 1, "card", "5.00"), ("gone", 1, "card", "7.00")], "order_id string, payment_sequential int, payment_type string, payment_value string")
+    found = payments.allocate(items.unionAll(items), paid.withColumn("payment_value", F.col("payment_value").cast("decimal(10,2)")))
+    cents = {(r.order_id, r.payment_type, r.order_item_id): int(r.paid_value * 100) for r in found.collect()}
+    assert cents == {("a", "card", 1): 33, ("a", "card", 2): 33, ("a", "card", 3): 34, ("a", "voucher", 1): 0, ("a", "voucher", 2): 1, ("a", "voucher", 3): 1,
+                     ("free", "card", None): 500, ("gone", "card", None): 700}
+
+
+def test_erasure_clears_comments_and_the_dimension_and_repeats_without_change(spark, tmp_path):
+    folder, first, second = data_dir("sf0.01"), str(tmp_path / "first"), str(tmp_path / "second")
+    before = read_table(spark, folder, "order_reviews")
+    jobs.inactive_buyer_erasure(spark, folder, target=first)
+    report = dict(map(tuple, read_table(spark, first, "erasure_report").collect()))
+    after = read_table(spark, first, "order_reviews")
+    comments = [t.where("review_comment IS NOT NULL").count() for t in (before, after)]
+    assert after.count() == before.count() and comments[0] - comments[1] == report["order_reviews"] > 0
+    assert after.drop("review_comment").exceptAll(before.drop("review_comment")).isEmpty()
+    assert read_table(spark, first, "dim_customer").where("customer_unique_id IS NULL").count() == report["dim_customer"] > 0
+
+    read_table(spark, folder, "shop_orders").write.parquet(f"{first}/shop_orders.parquet")
+    again = jobs.inactive_buyer_erasure(spark, first, target=second)
+    assert {r.rows_changed for r in read_table(spark, second, "erasure_report").collect()} == {0}
+    assert again.exceptAll(read_table(spark, first, "shoppers")).isEmpty()
+
+
+def test_unloaded_lines_and_discrepancies_are_written(spark, tmp_path):
+    folder = data_dir("odd")
+    report = {r.outcome: r.item_rows for r in jobs.fact_load_audit(spark, folder, str(tmp_path / "lines")).collect()}
+    assert sum(report.values()) == read_table(spark, folder, "order_items").count()
+    stored = spark.read.parquet(str(tmp_path / "lines")).groupBy("outcome").count().collect()
+    assert dict(map(tuple, stored)) == {k: v for k, v in report.items() if k in audit.NOT_LOADED}
+    compared = jobs.payment_reconciliation(spark, folder, str(tmp_path / "discrepancies"))
+    assert spark.read.parquet(str(tmp_path / "discrepancies")).count() == compared.where("outcome <> 'matched'").count() > 0
+
+
+def test_reports_on_empty_tables(spark, tmp_path):
+    for name in ("shop_orders", "order_items", "order_payments", "order_reviews", "shoppers", "products"):
+        read_table(spark, data_dir("odd"), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.payment_reconciliation, jobs.payment_mix, jobs.instalment_report, jobs.payment_allocation, jobs.seller_scorecard, jobs.review_score_by_delay,
+                jobs.fact_load_audit, jobs.daily_order_backlog, jobs.revenue_change_drivers, jobs.inactive_buyer_erasure):
+        assert job(spark, str(tmp_path)).collect() == [], job.__name__
