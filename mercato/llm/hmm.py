@@ -7,7 +7,9 @@ classes, scaled at each step, times the shares of its words within their classes
 
 Words are counted over the whole training corpus.  Documents are kept in blocks with their
 words as numbers, so only the words of a block, not all tokens, are shuffled to meet their
-counts, and only words of several blocks travel back with them.  Each round of training sums the expected counts of all training texts per task, then
+counts, and only words of several blocks travel back with them.  Blocks are large rows, so
+few of them share a file, and each meets its counts in a group of its own; from then on each
+text is a row.  Each round of training sums the expected counts of all training texts per task, then
 across tasks in two levels; the model itself has a fixed size.
 """
 
@@ -38,6 +40,8 @@ ROUNDS, LEAST_GAIN = 7, 1e-3
 #: it, so that its recursions arrive at its borders with the states the text leads to.
 SEGMENT, AROUND = 256, 16
 BLOCK_ROWS = 2600
+#: Spark reads and writes all rows of a small file at once; a block takes some megabytes.
+BLOCKS_PER_FILE = 8
 END = b"\n"  # the end of a document, counted as a word; no word holds a line break
 CORPUS = "block long, doc_ids array<long>, held_out array<boolean>, sizes array<int>, codes binary, words array<long>, endings array<int>, counts array<int>"
 
@@ -130,6 +134,15 @@ def _pieces(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray
     return (np.cumsum(sizes) - sizes)[text] + low, high - low, (at - low, end - low)
 
 
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows of ``batches`` in parts, each with the classes of its texts in one array and their sizes."""
+    for batch in batches:
+        for at in range(0, len(batch), BLOCK_ROWS):
+            part = batch.slice(at, BLOCK_ROWS)
+            texts = part["classes"].to_pylist()
+            yield part, np.frombuffer(b"".join(texts), np.uint16), np.array([len(t) // 2 for t in texts], "i8")
+
+
 def _summed(counts: DataFrame, size: int, groups: int) -> np.ndarray:
     """Sum of the tasks' count vectors, in groups first, so neither a task nor the driver gets all of them."""
 
@@ -145,7 +158,7 @@ def _normalised(x: np.ndarray, axis: int) -> np.ndarray:
 
 
 def train(corpus: DataFrame, class_counts: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> dict:
-    """Baum-Welch over the training documents of ``corpus`` (block, held_out, sizes, classes)."""
+    """Baum-Welch over the training documents of ``corpus`` (held_out, classes)."""
     rng, c = np.random.default_rng(0), len(class_counts)
     usual = (class_counts + 0.5) / (class_counts + 0.5).sum()
     model = {
@@ -161,19 +174,16 @@ def train(corpus: DataFrame, class_counts: np.ndarray, states: int = STATES, rou
             from pyspark import TaskContext
 
             gather = {"likelihood": np.zeros(1), "start": np.zeros(states), "move": np.zeros((states, states)), "emit": np.zeros((c, states))}
-            for batch in batches:
-                for held, sizes, codes in zip(batch["held_out"].to_pylist(), batch["sizes"].to_pylist(), batch["classes"].to_pylist(), strict=True):
-                    sizes, held = np.array(sizes), np.array(held, bool)
-                    classes = np.frombuffer(codes, np.uint16)[np.repeat(~held, sizes)]
-                    first, lengths, (low, high) = _pieces(sizes[~held])
-                    for at in range(0, len(lengths), 2000):
-                        part = slice(at, at + 2000)
-                        _recursion(classes, lengths[part], given, first[part], gather, (low[part], high[part]))
+            for _, classes, sizes in _texts(batches):
+                first, lengths, (low, high) = _pieces(sizes)
+                for at in range(0, len(lengths), 2000):
+                    part = slice(at, at + 2000)
+                    _recursion(classes, lengths[part], given, first[part], gather, (low[part], high[part]))
             give_back_memory()
             flat = np.concatenate([gather[k].ravel() for k in ("likelihood", "start", "move", "emit")])
             yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([flat.tobytes()], pa.binary())], ["task", "v"])
 
-        total = _summed(corpus.select("held_out", "sizes", "classes").mapInArrow(expect, "task long, v binary"), cuts[2] + c * states, groups)
+        total = _summed(corpus.where("NOT held_out").select("classes").mapInArrow(expect, "task long, v binary"), cuts[2] + c * states, groups)
         likelihood, start, move, emit = np.split(total, cuts)
         emit = emit.reshape(c, states)
         model = {
@@ -195,7 +205,7 @@ def score_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
     count as often as they come.  Other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "hmm")
-    raw = scratch.write(encode_corpus(docs.select("doc_id", "text", held_out.alias("held_out"))), "corpus")
+    raw = scratch.write(encode_corpus(docs.select("doc_id", "text", held_out.alias("held_out"))), "corpus", maxRecordsPerFile=BLOCKS_PER_FILE)
     entries = raw.select("block", F.posexplode(F.arrays_zip("words", "endings", "counts")).alias("place", "w")).select("block", "place", "w.*")
     same = Window.partitionBy("words")
     counted = entries.select("block", "place", "words", "endings", F.sum("counts").over(same).alias("c"), F.count("*").over(same).alias("blocks"), F.row_number().over(same.orderBy("block")).alias("k"))
@@ -220,41 +230,40 @@ def score_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
     frequent = np.array([r.words for r in top], "i8")
     by_word = np.argsort(frequent)
 
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                row = {c: batch[c][k] for c in batch.schema.names}
-                sizes, words, kind, c, places, found = (np.asarray(row[x].values if row[x].is_valid else [], "i8") for x in ("sizes", "words", "endings", "counts", "places", "c"))
-                codes = np.frombuffer(row["codes"].as_buffer(), np.uint32)
-                c, kind = c.astype(float), kind.astype(np.uint16)  # counts are final for words that no other block has
-                c[places] = found
-                if len(frequent):
-                    at = by_word[np.minimum(np.searchsorted(frequent, words, sorter=by_word), len(frequent) - 1)]
-                    kind = np.where(frequent[at] == words, ENDINGS + 1 + at, kind).astype(np.uint16)
-                firsts = np.cumsum(sizes) - sizes
-                log_c = np.log10(c + 1)
-                per_doc = [np.add.reduceat(x[codes], firsts) for x in ((c > 0).astype("i8"), log_c - base_room, log_c - np.log10(room[kind]))]
-                kinds = [pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.float64())]
-                out = [*(batch[x].slice(k, 1) for x in ("block", "doc_ids", "held_out", "sizes")), pa.array([kind[codes].tobytes()]), *(pa.array([x], t) for x, t in zip(per_doc, kinds, strict=True))]
-                yield pa.RecordBatch.from_arrays(out, [c.split()[0] for c in READY.split(", ")])
-                give_back_memory()
-
-    shared = counted.where("blocks > 1").groupBy("block").agg(F.collect_list(F.struct("place", "c")).alias("s")).select("block", F.col("s.place").alias("places"), F.col("s.c").alias("c"))
-    ready = scratch.write(raw.join(shared, "block", "left").mapInArrow(classify, READY), "ready")
+    def classify(blocks: pa.Table, shared: pa.Table) -> pa.Table:
+        places, found = (shared[x].to_numpy() for x in ("place", "c"))
+        texts = []
+        for block in blocks.to_batches(max_chunksize=1):  # several if the same documents came twice
+            sizes, words, kind, c = (np.asarray(block[x][0].values, "i8") for x in ("sizes", "words", "endings", "counts"))
+            codes = np.frombuffer(block["codes"][0].as_buffer(), np.uint32)
+            c, kind = c.astype(float), kind.astype(np.uint16)  # counts are final for words that no other block has
+            c[places] = found
+            if len(frequent):
+                at = by_word[np.minimum(np.searchsorted(frequent, words, sorter=by_word), len(frequent) - 1)]
+                kind = np.where(frequent[at] == words, ENDINGS + 1 + at, kind).astype(np.uint16)
+            ends = np.cumsum(sizes)
+            log_c = np.log10(c + 1)
+            per_doc = [np.add.reduceat(x[codes], ends - sizes) for x in ((c > 0).astype("i8"), log_c - base_room, log_c - np.log10(room[kind]))]
+            raw = kind[codes].tobytes()
+            classes = pa.array([raw[2 * (end - n) : 2 * end] for end, n in zip(ends.tolist(), sizes.tolist(), strict=True)], pa.binary())
+            texts.append(pa.table([block["doc_ids"][0].values, block["held_out"][0].values, classes, *per_doc], [c.split()[0] for c in READY.split(", ")]))
+        give_back_memory()
+        return pa.concat_tables(texts) if texts else pa.table([[]] * 6, [c.split()[0] for c in READY.split(", ")])
+
+    shared = counted.where("blocks > 1").select("block", "place", "c")
+    ready = scratch.write(raw.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(classify, READY), "ready")
     scratch.drop("corpus", "counted")
     model = train(ready, tokens)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                sizes = np.array(row["sizes"])
-                likelihood = _recursion(np.frombuffer(row["classes"], np.uint16), sizes, model, np.cumsum(sizes) - sizes) / math.log(10)
-                columns = [row["doc_ids"], row["held_out"], sizes, row["known"], [train_tokens] * len(sizes), row["base"], likelihood + row["within"]]
-                kinds = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2]
-                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], [c.split()[0] for c in SCORES.split(", ")])
+        for part, classes, sizes in _texts(batches):
+            likelihood = _recursion(classes, sizes, model, np.cumsum(sizes) - sizes) / math.log(10)
+            trained = np.full(len(sizes), train_tokens)
+            columns = [part["doc_id"], part["held_out"], sizes, part["known"], trained, part["base"], likelihood + part["within"].to_numpy()]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], [c.split()[0] for c in SCORES.split(", ")])
 
     return ready.mapInArrow(score, SCORES)
 
 
-READY = "block long, doc_ids array<long>, held_out array<boolean>, sizes array<int>, classes binary, known array<long>, base array<double>, within array<double>"
+READY = "doc_id long, held_out boolean, classes binary, known long, base double, within double"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

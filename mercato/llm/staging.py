@@ -30,10 +30,10 @@ class Scratch:
         self._written.append(path)
         return path
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as Parquet and return the stored table."""
+    def write(self, df: DataFrame, name: str, **options: int) -> DataFrame:
+        """Write ``df`` as Parquet, with options of Spark's writer, and return the stored table."""
         path = self.path(name)
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
