@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedup import smallest_row_per_key
 from ..operators.joins import hot_key_join, hot_keys
+from ..session import scratch_path
 
 CUTOFF = dt.datetime(2018, 1, 1)
 
@@ -128,26 +129,30 @@ def _stages(model):
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def _split(features: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+def _split(features: DataFrame, outcomes: DataFrame, label: str, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Delivered orders placed before ``cutoff``, with their label, and those from then on, without it.
+
+    Training reads its rows many times, so they are joined once and stored.
+    """
+    path = scratch_path(features.sparkSession, "delivered-orders")
+    features.join(outcomes.select("order_id", F.col(label).cast("double").alias("label")), "order_id").write.parquet(path)
+    stored = features.sparkSession.read.parquet(path)
     # A zoneless literal, as the column is: the session's time zone doesn't matter.
     before = F.col("purchased_at") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    return features.where(before), features.where(~before)
+    return stored.where(before), stored.where(~before).drop("label")
 
 
 def late_delivery_model(features: DataFrame, outcomes: DataFrame, cutoff: dt.datetime = CUTOFF, seed: int = 7) -> DataFrame:
     """Probability of arriving after the promised date for every delivered order placed from ``cutoff`` on."""
-    past, new = _split(features, cutoff)
-    train = past.join(outcomes.select("order_id", F.col("late").cast("double").alias("label")), "order_id")
-    model = _stages(GBTClassifier(labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)).fit(train)
-    scored = model.transform(new.join(outcomes.select("order_id"), "order_id", "left_semi"))
-    return scored.select("order_id", vector_to_array("probability")[1].alias("late_probability"))
+    past, new = _split(features, outcomes, "late", cutoff)
+    model = _stages(GBTClassifier(labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)).fit(past)
+    return model.transform(new).select("order_id", vector_to_array("probability")[1].alias("late_probability"))
 
 
 def delivery_days_model(features: DataFrame, outcomes: DataFrame, cutoff: dt.datetime = CUTOFF, seed: int = 7) -> DataFrame:
     """Predicted delivery days for every delivered order placed from ``cutoff`` on (absolute-error loss)."""
-    past, new = _split(features, cutoff)
-    train = past.join(outcomes.select("order_id", F.col("delivery_days").alias("label")), "order_id")
+    past, new = _split(features, outcomes, "delivery_days", cutoff)
     model = _stages(
         GBTRegressor(labelCol="label", lossType="absolute", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)
-    ).fit(train)
-    return model.transform(new.join(outcomes.select("order_id"), "order_id", "left_semi")).select("order_id", F.col("prediction").cast("double").alias("predicted_days"))
+    ).fit(past)
+    return model.transform(new).select("order_id", F.col("prediction").cast("double").alias("predicted_days"))

@@ -7,6 +7,7 @@ from compare import data_dir, duck
 from pyspark.sql import functions as F
 
 from mercato.jobs import models
+from mercato.ml import delivery
 from mercato.ml.complaints import complaint_model
 from mercato.plans.reviews import current_reviews
 from mercato.plans.sqlref import DIM_PRODUCT_CTE, LINES_CTE, with_ctes
@@ -64,6 +65,16 @@ def test_delivery_days_model_beats_the_median(spark, sf01):
     assert mae <= 0.95 * base
 
 
+@pytest.mark.parametrize("label", ["delivery_days"])
+def test_delivery_models_read_stored_rows(spark, sf001, label):
+    orders = read_table(spark, sf001, "shop_orders")
+    features = orders.select("order_id", F.col("order_purchase_timestamp").alias("purchased_at")).dropna().distinct()
+    past, new = delivery._split(features, delivery.delivery_outcomes(orders), label, delivery.CUTOFF)
+    assert all("delivered-orders" in f for df in (past, new) for f in df.inputFiles())
+    assert past.columns == ["order_id", "purchased_at", "label"] and new.columns == ["order_id", "purchased_at"]
+    assert past.count() + new.count() == features.join(delivery.delivery_outcomes(orders), "order_id").count()
+
+
 def test_weekly_forecast_error(spark, sf01):
     got = {r.week_start: r.forecast for r in models.weekly_revenue_forecast(spark, sf01).collect()}
     weeks = [dt.date(2018, 5, 7) + dt.timedelta(days=7 * i) for i in range(8)]
