@@ -65,7 +65,7 @@ def test_delivery_days_model_beats_the_median(spark, sf01):
     assert mae <= 0.95 * base
 
 
-@pytest.mark.parametrize("label", ["delivery_days"])
+@pytest.mark.parametrize("label", ["late", "delivery_days"])
 def test_delivery_models_read_stored_rows(spark, sf001, label):
     orders = read_table(spark, sf001, "shop_orders")
     features = orders.select("order_id", F.col("order_purchase_timestamp").alias("purchased_at")).dropna().distinct()
@@ -75,6 +75,7 @@ def test_delivery_models_read_stored_rows(spark, sf001, label):
     assert past.count() + new.count() == features.join(delivery.delivery_outcomes(orders), "order_id").count()
 
 
+
 def test_weekly_forecast_error(spark, sf01):
     got = {r.week_start: r.forecast for r in models.weekly_revenue_forecast(spark, sf01).collect()}
     weeks = [dt.date(2018, 5, 7) + dt.timedelta(days=7 * i) for i in range(8)]
