@@ -15,6 +15,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 CUTOFF = dt.date(2018, 5, 7)
 
 
@@ -77,9 +79,12 @@ def category_demand_forecast(lines: DataFrame, products: DataFrame, cutoff: dt.d
 def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """K-means segments of persons on log-scaled, standardised recency, frequency and value.
 
-    ``rfm`` has the columns of :func:`mercato.plans.customers.customer_rfm`.
+    ``rfm`` has the columns of :func:`mercato.plans.customers.customer_rfm`.  It is stored
+    first, since scaling, clustering and the result each read it.
     """
-    feats = rfm.select(
+    path = scratch_path(rfm.sparkSession, "customer-values")
+    rfm.select("customer_unique_id", "recency_days", "frequency", "monetary").write.parquet(path)
+    feats = rfm.sparkSession.read.parquet(path).select(
         "customer_unique_id",
         "recency_days",
         "frequency",

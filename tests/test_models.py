@@ -75,6 +75,9 @@ def test_delivery_models_read_stored_rows(spark, sf001, label):
     assert past.count() + new.count() == features.join(delivery.delivery_outcomes(orders), "order_id").count()
 
 
+def test_segments_read_stored_rows(spark, sf001):
+    assert all("customer-values" in f for f in models.customer_segments_kmeans(spark, sf001).inputFiles())
+
 
 def test_weekly_forecast_error(spark, sf01):
     got = {r.week_start: r.forecast for r in models.weekly_revenue_forecast(spark, sf01).collect()}
