@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Index of the token records written for the documents."""
     files = Scratch(spark, "corpus-tokens")
-    token_records.write_records(docs, files.path("records"), tokenizer_json(), END_ID, escape=True, words_kept=80_000)
+    token_records.write_records(docs, files.path("records"), tokenizer_json(), END_ID, escape=True, words_kept=20_000)
     return token_records.with_global_start(files.write(token_records.index_records(spark, f"{files.root}/records"), "index"))
 
 
