@@ -1,11 +1,10 @@
 """CSV exports: list a folder, load files as all-text or typed staging tables.
 
 Files are read by Spark's CSV source with a header row and doubled quotes as the
-escape, so quoted commas stay inside their field.  By default files are read line by
-line, which lets Spark split one large export over many tasks; pass
-``multiline=True`` for files with quoted line breaks (such a file is read by a single
-task).  Records with more or fewer fields than the header are dropped
-(``DROPMALFORMED``).
+escape, so quoted commas stay inside their field.  One large export is split over many
+tasks: line by line, or by records where fields hold line breaks.  ``multiline=True`` has
+a single task read the whole file instead.  Records with more or fewer fields than the
+header are dropped (``DROPMALFORMED``).
 
 Loaded tables are landed in Parquet before anything else reads them.  Landing parses
 every column of every record, so the dropped records are the same however many
@@ -82,13 +81,28 @@ def _reader(spark: SparkSession, path: str, multiline: bool | None, mode: str =
     )
 
 
+def _fields(spark: SparkSession, path: str, multiline: bool | None) -> DataFrame:
+    """Fields of one CSV file as text, empty ones null, under the names of its header.
+
+    A file with line breaks in fields is read by one task only if its quotes or line ends are irregular.
+    """
+    if multiline is None and has_quoted_breaks(spark, path):
+        from .csv_records import regular_records, split_fields
+
+        multiline = True
+        records = regular_records(spark, path)
+        if records is not None:
+            return split_fields(records.where("NOT is_header"), _reader(spark, path, multiline).csv(path).columns)
+    return _reader(spark, path, multiline).csv(path)
+
+
 def read_text_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """One CSV file as an all-text table: cleaned header names, empty fields as ''.
 
     Records whose field count differs from the header's are dropped.  Land the result
     (see :func:`ragged_row_drop`) before counting or projecting it.
     """
-    df = header_sanitize(_reader(spark, path, multiline).csv(path))
+    df = header_sanitize(_fields(spark, path, multiline))
     return df.na.fill("")
 
 
@@ -182,7 +196,7 @@ def typed_column(name: str, dtype: T.DataType, present: bool):
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool | None = None) -> DataFrame:
     """One CSV file bound to ``schema`` by header name (not position), with safe casts."""
-    raw = header_sanitize(_reader(spark, path, multiline).csv(path))
+    raw = header_sanitize(_fields(spark, path, multiline))
     present = set(raw.columns)
     return raw.select([typed_column(f.name, f.dataType, f.name in present) for f in schema.fields])
 

@@ -55,19 +55,41 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     return single.unionByName(joined.select("record", "is_header"))
 
 
+def regular_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """Like :func:`csv_records`, without empty ones; None for a file that can't be cut this way.
+
+    That is one with quotes inside unquoted fields, which don't pair up, or with bare carriage returns as line ends.
+    """
+    first = spark.read.option("lineSep", "\n").text(path).select(F.regexp_replace("value", "\r$", "").contains("\r")).first()
+    if first is None or first[0]:
+        return None
+    records = _without_ends(csv_records(spark, path))
+    unquoted = F.regexp_replace(F.replace("record", F.lit('""'), F.lit("")), '(?<=^|,)"[^"]*"(?=,|$)', "")
+    return records if records.where(unquoted.contains('"')).isEmpty() else None
+
+
+def _without_ends(records: DataFrame) -> DataFrame:
+    return records.withColumn("record", F.regexp_replace("record", "\r$", "")).where("record <> ''")
+
+
+def split_fields(records: DataFrame, names: list[str]) -> DataFrame:
+    """Fields of the records as text; records with another number of fields are dropped."""
+    fields = ", ".join(f"`{name.replace('`', '``')}` string" for name in (*names, "_damaged"))
+    options = {"escape": '"', "multiLine": "true", "columnNameOfCorruptRecord": "_damaged", "maxCharsPerColumn": "-1"}
+    return records.select(F.from_csv("record", fields, options).alias("r")).select("r.*").where("_damaged IS NULL").drop("_damaged")
+
+
 def read_csv_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """One CSV file bound to ``schema`` by header name, with safe casts; empty fields are null.
 
     Records with another number of fields than the header are dropped, and columns that the
     file lacks are null.  A quote without a partner takes all that follows into its field.
     """
-    records = csv_records(spark, path).withColumn("record", F.regexp_replace("record", "\r$", "")).where("record <> ''")
+    records = _without_ends(csv_records(spark, path))
     header = records.where("is_header").first()
     if header is None:
         return spark.createDataFrame([], schema)
     names = [clean_header(name) for name in next(csv.reader([header.record]))]
-    fields = ", ".join(f"`{name}` string" for name in (*names, "_damaged"))
-    options = {"escape": '"', "multiLine": "true", "columnNameOfCorruptRecord": "_damaged", "maxCharsPerColumn": "-1"}
-    parsed = records.where("NOT is_header").select(F.from_csv("record", fields, options).alias("r")).select("r.*").where("_damaged IS NULL")
+    parsed = split_fields(records.where("NOT is_header"), names)
     text = parsed.select(*(F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in names))
     return text.select(*(typed_column(f.name, f.dataType, f.name in names) for f in schema.fields))

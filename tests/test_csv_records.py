@@ -5,6 +5,7 @@ import random
 import pytest
 
 from mercato.session import scratch_path
+from mercato.sources.csv import read_text_csv
 from mercato.sources.csv_records import read_csv_records
 
 
@@ -27,3 +28,20 @@ def test_records_are_whole_wherever_blocks_end(spark, end, block):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert found == [(int(i), b or None, a or None, None) for i, a, b in rows]
+
+
+@pytest.mark.parametrize("odd,tasks", [("", 2), ('x,5" pipe,y\n', 1)])
+def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, odd, tasks):
+    # Rows made up for the test: breaks, quotes and commas in fields, short records, and a quote in an unquoted field.
+    rows = "".join(f'{i},"two\nlines, ""{i}""",\n{i},short\n{i},"","""\r\n"\n\n' for i in range(400))
+    path = tmp_path / "cities.csv"
+    path.write_bytes(f'\ufeffthe id,"a-b",c\n{odd}{rows}{odd}'.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        found, whole = read_text_csv(spark, str(path)), read_text_csv(spark, str(path), multiline=True)
+        assert found.columns == whole.columns == ["the_id", "a_b", "c"]
+        assert min(found.rdd.getNumPartitions(), 2) == tasks
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, whole.collect()))
+        assert found.count() == 800 + 2 * bool(odd)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
