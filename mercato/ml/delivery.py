@@ -110,9 +110,7 @@ def order_features(
 
 def delivery_outcomes(orders: DataFrame) -> DataFrame:
     """Per delivered order id: late (any delivered row late) and the smallest delivery_days."""
-    rows = orders.where(
-        F.col("order_purchase_timestamp").isNotNull() & F.col("order_delivered_customer_date").isNotNull()
-    ).distinct()
+    rows = orders.where(F.col("order_purchase_timestamp").isNotNull() & F.col("order_delivered_customer_date").isNotNull())
     delivered = F.to_date("order_delivered_customer_date")
     return rows.groupBy("order_id").agg(
         F.max(F.coalesce(delivered > F.to_date("order_estimated_delivery_date"), F.lit(False)).cast("int")).alias("late"),

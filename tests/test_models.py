@@ -141,3 +141,13 @@ def test_complaints_are_recognised_by_their_text(spark, sf01):
     scored = complaint_model(reviews.where("review_created_at < '2018-01-01'").union(late.select("*", *days)))
     assert len({r.complaint_probability for r in scored.collect()}) == 1
     assert {r.complaint_probability for r in complaint_model(late.select("*", *days)).collect()} == {0.5}
+
+
+def test_delivery_outcomes_are_shuffled_once(spark):
+    at = F.expr("TIMESTAMP_NTZ'2017-05-01 10:00:00'")
+    days = {"purchase_timestamp": 0, "delivered_customer_date": 4, "estimated_delivery_date": 3}
+    # Every made-up order has two equal rows.
+    orders = spark.range(20).select((F.col("id") % 10).cast("string").alias("order_id"), *((at + F.expr(f"INTERVAL {d} DAY")).alias(f"order_{c}") for c, d in days.items()))
+    outcomes = delivery.delivery_outcomes(orders)
+    assert outcomes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, outcomes.collect())) == [(str(i), 1, 4.0) for i in range(10)]
